@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.functions import numeric as num
 from shoplens.functions import text as txt
 from shoplens.operators import cleaning, compare, distributions, features, filters, stats, storage
+from shoplens.operators import pages as pages_ops
+from shoplens.operators.storage import ListingTable
+from shoplens.plans import crawl, ingest, reports
 from shoplens.schema import LISTING_SCHEMA, conform_to
 from shoplens.session import new_run_dir
 from shoplens.sources import sinks
@@ -342,3 +345,155 @@ def export_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_non_finite_of(df: DataFrame) -> DataFrame:
     return cleaning.null_non_finite(df.select("id", "price", "rating"), ["price", "rating"])
+
+
+# ---- pages ------------------------------------------------------------------------
+
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "shop_pages")
+
+
+def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "shop_catalog")
+
+
+def page_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages_ops.page_status(_pages(spark, data_dir))
+
+
+def page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages_ops.page_urls(_catalog(spark, data_dir))
+
+
+def _extract_shop(spark: SparkSession, data_dir: str, shop: str) -> DataFrame:
+    pages = _pages(spark, data_dir)
+    return pages_ops.extract_cards(pages.filter(pages["source"] == shop), [shop])
+
+
+def extract_marketa(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _extract_shop(spark, data_dir, "marketa")
+
+
+def extract_bidlane(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _extract_shop(spark, data_dir, "bidlane")
+
+
+def extract_circuitdepot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _extract_shop(spark, data_dir, "circuitdepot")
+
+
+def extract_nestegg(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _extract_shop(spark, data_dir, "nestegg")
+
+
+def extract_registered(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages_ops.extract_registered(_pages(spark, data_dir))
+
+
+def tag_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    pages = _pages(spark, data_dir)
+    rows = pages_ops.extract_registered(pages)
+    return pages_ops.tag_listings(rows, pages, _catalog(spark, data_dir)).select(
+        "page_id", "card_pos", "source", "category")
+
+
+def next_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages_ops.next_page_links(_pages(spark, data_dir), _catalog(spark, data_dir))
+
+
+def pages_until_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages_ops.pages_until_empty(_pages(spark, data_dir), _catalog(spark, data_dir))
+
+
+def pages_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages_ops.pages_to_records(_pages(spark, data_dir), _catalog(spark, data_dir))
+
+
+def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages_ops.union_sources(_pages(spark, data_dir), _catalog(spark, data_dir))
+
+
+def harvest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages_ops.harvest_counts(pages_to_records(spark, data_dir), _pages(spark, data_dir))
+
+
+def crawl_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages_ops.crawl_reach(_pages(spark, data_dir), _catalog(spark, data_dir))
+
+
+def infer_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages_ops.infer_category(_records(spark, data_dir), _catalog(spark, data_dir))
+
+
+# ---- composed batch jobs ----------------------------------------------------------------
+
+def _tables(spark: SparkSession, data_dir: str, run_dir: str) -> tuple[ListingTable, ListingTable]:
+    raw = ListingTable(spark, f"{run_dir}/products_raw", seeds=[f"{data_dir}/raw_store.parquet"])
+    clean = ListingTable(spark, f"{run_dir}/products", seeds=[f"{data_dir}/clean_store.parquet"])
+    return raw, clean
+
+
+def ingest_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table after appending the batch's unseen URLs."""
+    run_dir = new_run_dir(spark, "ingest_records")
+    raw, _ = _tables(spark, data_dir, run_dir)
+    ingest.ingest_records(_records(spark, data_dir), raw, DEFAULT_RUN_TS)
+    return raw.read()
+
+
+def clean_and_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table after appending the batch's new valid rows."""
+    run_dir = new_run_dir(spark, "clean_and_store")
+    _, clean = _tables(spark, data_dir, run_dir)
+    ingest.clean_and_store(_records(spark, data_dir), clean, f"{run_dir}/quarantine")
+    return clean.read()
+
+
+def ingest_and_analyse(spark: SparkSession, data_dir: str) -> DataFrame:
+    run_dir = new_run_dir(spark, "ingest_and_analyse")
+    raw, clean = _tables(spark, data_dir, run_dir)
+    cleaned, _ = ingest.ingest_and_analyse(_records(spark, data_dir), raw, clean, run_dir,
+                                           DEFAULT_RUN_ID, DEFAULT_RUN_TS)
+    return cleaned
+
+
+def pages_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    run_dir = new_run_dir(spark, "pages_to_reports")
+    raw, clean = _tables(spark, data_dir, run_dir)
+    cleaned, _ = crawl.pages_to_reports(_pages(spark, data_dir), _catalog(spark, data_dir), raw, clean, run_dir,
+                                        DEFAULT_RUN_ID, DEFAULT_RUN_TS)
+    return cleaned
+
+
+# ---- reports -----------------------------------------------------------------------------
+
+def overall_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.write_overall_report(_clean(spark, data_dir), new_run_dir(spark, "overall_report"))
+
+
+def export_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    report = reports.report_json(_clean(spark, data_dir))
+    sinks.write_text_document(report, "report", new_run_dir(spark, "export_report"))
+    return report
+
+
+def store_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = reports.store_summary(_clean(spark, data_dir), DEFAULT_RUN_ID, DEFAULT_RUN_TS)
+    path = sinks.write_table(rows, f"{new_run_dir(spark, 'store_summary')}/analysis_summary", ["run_id"])
+    return spark.read.parquet(path).select("run_id", "source", "analysis_time", "summary_json")
+
+
+def store_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = reports.store_group_stats(_clean(spark, data_dir), DEFAULT_RUN_ID)
+    path = sinks.write_table(rows, f"{new_run_dir(spark, 'store_group_stats')}/analysis_group_stats", ["run_id"])
+    return spark.read.parquet(path).select("run_id", "source", "group_type", "group_value", "field", "stat", "value")
+
+
+def store_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = reports.store_trends(_clean(spark, data_dir), DEFAULT_RUN_ID)
+    path = sinks.write_table(rows, f"{new_run_dir(spark, 'store_trends')}/analysis_trends", ["run_id"])
+    return spark.read.parquet(path).select("run_id", "source", "trend_type", "trend_json")
+
+
+def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.dashboard_tables(_clean(spark, data_dir), new_run_dir(spark, "dashboard_tables"))

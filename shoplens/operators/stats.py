@@ -54,7 +54,7 @@ def _describe(df: DataFrame, keys: Sequence[str], fields: Sequence[str],
     return agg.select(*keys, F.explode("_s").alias("_r")).select(*keys, "_r.*")
 
 
-def summary_stats(df: DataFrame, fields: Sequence[str] = NUMERIC_FIELDS) -> DataFrame:
+def summary_stats(df: DataFrame, fields: Sequence[str] = NUMERIC_FIELDS, keys: Sequence[str] = ()) -> DataFrame:
     """Describe, median and sum of each field after masking negative ratings and counts.
 
     ``count`` keeps the convention of the original report: for review_count it
@@ -65,9 +65,9 @@ def summary_stats(df: DataFrame, fields: Sequence[str] = NUMERIC_FIELDS) -> Data
         return df.sparkSession.createDataFrame(
             [], "field string, count bigint, non_null bigint, mean double, std double, min double, "
                 "p25 double, p50 double, p75 double, max double, median double, sum double")
-    d = _describe(mask_negative(df), [], present, with_sum=True)
+    d = _describe(mask_negative(df), list(keys), present, with_sum=True)
     count = F.when(F.col("field") == "review_count", F.col("sum").cast("bigint")).otherwise(F.col("count"))
-    return d.select("field", count.alias("count"), F.col("count").alias("non_null"), "mean", "std", "min",
+    return d.select(*keys, "field", count.alias("count"), F.col("count").alias("non_null"), "mean", "std", "min",
                     "p25", "p50", "p75", "max", "median", "sum")
 
 
@@ -76,9 +76,12 @@ def describe_fields(df: DataFrame, fields: Sequence[str] = NUMERIC_FIELDS) -> Da
     return _describe(df, [], fields, with_median=False)
 
 
-def stats_by(df: DataFrame, key: str, fields: Sequence[str] = NUMERIC_FIELDS) -> DataFrame:
-    """Describe and median per non-NULL ``key`` value and field, negatives masked."""
-    return _describe(mask_negative(df), [key], fields)
+def stats_by(df: DataFrame, key: str, fields: Sequence[str] = NUMERIC_FIELDS, keys: Sequence[str] = ()) -> DataFrame:
+    """Describe and median per non-NULL ``key`` value and field, negatives masked.
+
+    ``keys`` are extra grouping columns placed first (e.g. a report scope).
+    """
+    return _describe(mask_negative(df), [*keys, key], fields)
 
 
 def stats_by_category(df: DataFrame, fields: Sequence[str] = NUMERIC_FIELDS) -> DataFrame:
@@ -117,18 +120,18 @@ def grouped_summary(df: DataFrame, key: str = "category", fields: Sequence[str]
     return rows.groupBy(key).agg(*aggs)
 
 
-def null_counts(df: DataFrame, columns: Sequence[str] = LISTING_COLUMNS) -> DataFrame:
+def null_counts(df: DataFrame, columns: Sequence[str] = LISTING_COLUMNS, keys: Sequence[str] = ()) -> DataFrame:
     """Number of NULLs per listing column present, negative ratings and counts masked."""
-    present = [c for c in columns if c in df.columns]
+    present = [c for c in columns if c in df.columns and c not in keys]
     masked = mask_negative(df)
-    counts = masked.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in present])
+    counts = masked.groupBy(*keys).agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in present])
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("null_count")) for c in present])
-    return counts.select(F.explode(pairs).alias("_r")).select("_r.*")
+    return counts.select(*keys, F.explode(pairs).alias("_r")).select(*keys, "_r.*")
 
 
-def unique_counts(df: DataFrame) -> DataFrame:
+def unique_counts(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Distinct non-NULL categories and sources (exact text)."""
-    return df.agg(
+    return df.groupBy(*keys).agg(
         F.count_distinct("category").alias("unique_categories"),
         F.count_distinct("source").alias("unique_sources"),
     )
@@ -161,21 +164,22 @@ def approx_category_quantiles(df: DataFrame, key: str = "category", fields: Sequ
     return agg.select(key, F.explode("_s").alias("_r")).select(key, "_r.*").filter(F.col("n") > 0)
 
 
-def _trend(df: DataFrame, field: str) -> DataFrame:
+def _trend(df: DataFrame, field: str, keys: Sequence[str] = ()) -> DataFrame:
     if not all(c in df.columns for c in ("category", "source", field)):
-        return df.sparkSession.createDataFrame([], f"category string, source string, {field} double")
+        key_ddl = "".join(f"{k} string, " for k in keys)
+        return df.sparkSession.createDataFrame([], f"{key_ddl}category string, source string, {field} double")
     return (df.filter(F.col("category").isNotNull() & F.col("source").isNotNull())
-            .groupBy("category", "source").agg(F.avg(F.col(field)).alias(field)))
+            .groupBy(*keys, "category", "source").agg(F.avg(F.col(field)).alias(field)))
 
 
-def price_trend(df: DataFrame) -> DataFrame:
+def price_trend(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Mean price per (category, source); empty when a column is missing."""
-    return _trend(df, "price")
+    return _trend(df, "price", keys)
 
 
-def review_trend(df: DataFrame) -> DataFrame:
+def review_trend(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Mean review count per (category, source), sentinels left in."""
-    return _trend(df, "review_count")
+    return _trend(df, "review_count", keys)
 
 
 def business_summary(df: DataFrame) -> DataFrame:

@@ -80,3 +80,35 @@ def local_path(path: str) -> str:
 
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors (once per application).
+
+    Python tasks that call back into the package (page parsing) need it on
+    every worker.  When the package is not installed there, a zip of it is
+    written to the shared folder and added with ``addPyFile``.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = local_path(new_run_dir(spark, "pyfiles")) if _is_local(spark) else None
+    if target is None:
+        target = tempfile.mkdtemp(prefix="shoplens-pyfiles-")
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "shoplens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
