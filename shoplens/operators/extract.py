@@ -256,8 +256,7 @@ register_reader("circuitdepot", read_circuitdepot)
 register_reader("nestegg", read_nestegg)
 
 
-def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    readers = dict(_READERS)
+def _parse_batches(batches: Iterator[pa.RecordBatch], readers: dict[str, CardReader]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         cols = batch.to_pydict()
         out_ids, out_shop, out_cards, out_next, out_err = [], [], [], [], []
@@ -287,8 +286,13 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     the parse error if any.  Only the four columns the readers need are sent
     to Python."""
     ship_package(pages.sparkSession)
+    readers = dict(_READERS)  # shipped with the task, so readers registered at run time apply
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _parse_batches(batches, readers)
+
     slim = pages.select("page_id", "source", "url", "html")
-    return slim.mapInArrow(_parse_batches, PARSED_PAGE_SCHEMA)
+    return slim.mapInArrow(parse, PARSED_PAGE_SCHEMA)
 
 
 # ---- typing (native columns) ------------------------------------------------------
