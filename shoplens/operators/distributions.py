@@ -44,7 +44,8 @@ def histogram(df: DataFrame, column: str = "price", bins: int = 40) -> DataFrame
             .crossJoin(F.broadcast(bounds))
             .select("bin", lower(F.col("bin")).alias("lower"), lower(F.col("bin") + 1).alias("upper")))
     return (grid.join(binned, on="bin", how="left")
-            .select("bin", "lower", "upper", F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
+            .select("bin", "lower", "upper", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
+            .orderBy("bin"))
 
 
 def density_curve(df: DataFrame, column: str = "price", points: int = 200, bins: int = 40) -> DataFrame:
@@ -72,4 +73,5 @@ def density_curve(df: DataFrame, column: str = "price", points: int = 200, bins:
     norm = F.col("_w") / (F.col("_h") * math.sqrt(2 * math.pi))
     return (contrib.groupBy("point").agg(F.first("x").alias("x"), F.sum(kernel).alias("_k"),
                                          F.first(norm).alias("_norm"))
-            .select(F.col("point").cast("int").alias("point"), "x", (F.col("_k") * F.col("_norm")).alias("density")))
+            .select(F.col("point").cast("int").alias("point"), "x", (F.col("_k") * F.col("_norm")).alias("density"))
+            .orderBy("point"))
