@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from urllib.parse import urljoin
 
 import pyarrow as pa
@@ -55,7 +56,7 @@ _ARROW_SCHEMA = pa.schema([
 
 CardReader = Callable[[Element], "tuple[list[dict], str | None]"]
 _READERS: dict[str, CardReader] = {}
-_TYPINGS: dict[str, Callable[[DataFrame], DataFrame]] = {}
+_TYPINGS: dict[str, Callable[[], "CardTyping"]] = {}
 
 
 def register_reader(source: str, reader: CardReader) -> None:
@@ -63,7 +64,7 @@ def register_reader(source: str, reader: CardReader) -> None:
     _READERS[source.lower()] = reader
 
 
-def register_typing(source: str, typing: Callable[[DataFrame], DataFrame]) -> None:
+def register_typing(source: str, typing: Callable[[], "CardTyping"]) -> None:
     """Register how a shop's card texts become typed listing columns."""
     _TYPINGS[source.lower()] = typing
 
@@ -292,45 +293,60 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         return _parse_batches(batches, readers)
 
     slim = pages.select("page_id", "source", "url", "html")
+    # Parsing is CPU-bound.  Large inputs arrive in many file splits already;
+    # an input in fewer partitions than the cluster has task slots (a small
+    # file, one row group) is spread out first so every core parses.
+    slots = pages.sparkSession.sparkContext.defaultParallelism
+    if slim.rdd.getNumPartitions() < slots:
+        slim = slim.repartition(slots, "page_id")
     return slim.mapInArrow(parse, PARSED_PAGE_SCHEMA)
 
 
 # ---- typing (native columns) ------------------------------------------------------
 
-def _typed(df: DataFrame, price: Column, rating: Column, reviews: Column, url: Column,
-           keep: Column, title: Column | None = None) -> DataFrame:
-    return df.filter(keep).select(
-        "page_id", "card_pos", (title if title is not None else F.col("title")).alias("title"),
-        price.cast("double").alias("price"), rating.cast("double").alias("rating"),
-        reviews.cast("bigint").alias("review_count"), url.alias("url"), F.col("img_src").alias("img_url"))
-
-
-def type_marketa(cards: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class CardTyping:
+    """How a shop's card texts become listing columns: one expression per
+    output column over the card-text columns, plus the predicate a card must
+    meet to give a row."""
+    keep: Column
+    title: Column
+    price: Column
+    rating: Column
+    review_count: Column
+    url: Column
+    img_url: Column
+
+
+def type_marketa() -> CardTyping:
     """One row per card, even untitled; prices via the money text, ratings via the
     leading number, review counts read leniently."""
-    return _typed(cards, num.price_from_text("price_text"), num.decimal_reading("rating_text"),
-                  num.reviews_lenient("reviews_text"), absolute_url(F.lit("marketa"), F.col("href")), F.lit(True))
+    return CardTyping(F.lit(True), F.col("title"), num.price_from_text("price_text"),
+                      num.decimal_reading("rating_text"), num.reviews_lenient("reviews_text"),
+                      absolute_url(F.lit("marketa"), F.col("href")), F.col("img_src"))
 
 
-def type_bidlane(cards: DataFrame) -> DataFrame:
+def type_bidlane() -> CardTyping:
     """Titled cards that are not the 'results for' banner; ratings not collected."""
     keep = F.col("title").isNotNull() & (F.col("title") != "") & ~F.col("title").contains("results for")
-    return _typed(cards, num.price_from_text("price_text"), F.lit(-1), F.lit(-1), F.col("href"), keep)
+    return CardTyping(keep, F.col("title"), num.price_from_text("price_text"), F.lit(-1.0), F.lit(-1),
+                      F.col("href"), F.col("img_src"))
 
 
-def type_circuitdepot(cards: DataFrame) -> DataFrame:
+def type_circuitdepot() -> CardTyping:
     """Cards with a non-empty title and a readable price; ratings not collected."""
     price = num.price_first_number("price_text")
     keep = F.col("title").isNotNull() & (F.col("title") != "") & price.isNotNull()
     url = absolute_url(F.lit("circuitdepot"), F.col("href"), RELATIVE_LINK_ORIGINS)
-    return _typed(cards, price, F.lit(-1), F.lit(-1), F.when(F.col("href").isNotNull(), url), keep)
+    return CardTyping(keep, F.col("title"), price, F.lit(-1.0), F.lit(-1), url, F.col("img_src"))
 
 
-def type_nestegg(cards: DataFrame) -> DataFrame:
+def type_nestegg() -> CardTyping:
     """Cards with a title and a link; price from whole and cents parts."""
     keep = F.col("title").isNotNull() & (F.col("title") != "") & F.col("href").isNotNull() & (F.col("href") != "")
-    return _typed(cards, num.price_from_parts("price_whole", "price_cents"), num.rating_from_class("rating_class"),
-                  num.reviews_in_parens("reviews_text"), F.col("href"), keep, title=num.strip_ws("title"))
+    return CardTyping(keep, num.strip_ws("title"), num.price_from_parts("price_whole", "price_cents"),
+                      num.rating_from_class("rating_class"), num.reviews_in_parens("reviews_text"),
+                      F.col("href"), F.col("img_src"))
 
 
 register_typing("marketa", type_marketa)
@@ -338,6 +354,9 @@ register_typing("bidlane", type_bidlane)
 register_typing("circuitdepot", type_circuitdepot)
 register_typing("nestegg", type_nestegg)
 
+_OUTPUT_TYPES = (("title", "string"), ("price", "double"), ("rating", "double"), ("review_count", "bigint"),
+                 ("url", "string"), ("img_url", "string"))
+
 
 def card_texts(parsed: DataFrame) -> DataFrame:
     """Explode parsed pages into one row per card, tagged with the page's lower-cased source."""
@@ -346,16 +365,22 @@ def card_texts(parsed: DataFrame) -> DataFrame:
 
 
 def type_cards(cards: DataFrame, sources: list[str] | None = None) -> DataFrame:
-    """Apply each shop's typing to its cards and union the results by name.
+    """Apply each shop's typing to its cards in one projection.
 
-    Every shop's branch reads the same exploded cards, filtered by shop, so
-    the union adds no extra scan of the pages.
+    Every output column is a CASE over the card's shop, so the cards (and the
+    parse behind them) are read once whatever the number of shops.
     """
-    out = None
-    for shop in (sources if sources is not None else registered_sources()):
-        typed = _TYPINGS[shop](cards.filter(F.col("_shop") == shop))
-        out = typed if out is None else out.unionByName(typed, allowMissingColumns=True)
-    if out is None:
-        return cards.sparkSession.createDataFrame([], "page_id bigint, card_pos int, title string, price double, "
-                                                      "rating double, review_count bigint, url string, img_url string")
-    return out
+    shops = sources if sources is not None else registered_sources()
+    typings = {shop: _TYPINGS[shop]() for shop in shops}
+    shop = F.col("_shop")
+    keep = F.lit(False)
+    for name, t in typings.items():
+        keep = keep | ((shop == name) & F.coalesce(t.keep, F.lit(False)))
+    outputs = []
+    for column, dtype in _OUTPUT_TYPES:
+        expr = None
+        for name, t in typings.items():
+            value = getattr(t, column).cast(dtype)
+            expr = F.when(shop == name, value) if expr is None else expr.when(shop == name, value)
+        outputs.append((expr if expr is not None else F.lit(None).cast(dtype)).alias(column))
+    return cards.filter(keep).select("page_id", "card_pos", *outputs)
