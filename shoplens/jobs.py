@@ -343,10 +343,6 @@ def export_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform_to(sinks.read_csv_export(spark, path, LISTING_SCHEMA), LISTING_SCHEMA)
 
 
-def null_non_finite_of(df: DataFrame) -> DataFrame:
-    return cleaning.null_non_finite(df.select("id", "price", "rating"), ["price", "rating"])
-
-
 # ---- pages ------------------------------------------------------------------------
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
