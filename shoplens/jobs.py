@@ -402,11 +402,13 @@ def pages_until_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pages_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages_ops.pages_to_records(_pages(spark, data_dir), _catalog(spark, data_dir))
+    report = f"{new_run_dir(spark, 'pages_to_records')}/parse_report"
+    return pages_ops.pages_to_records(_pages(spark, data_dir), _catalog(spark, data_dir), report_path=report)
 
 
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages_ops.union_sources(_pages(spark, data_dir), _catalog(spark, data_dir))
+    failures = f"{new_run_dir(spark, 'union_sources')}/failed_shops"
+    return pages_ops.union_sources(_pages(spark, data_dir), _catalog(spark, data_dir), failures)
 
 
 def harvest_counts(spark: SparkSession, data_dir: str) -> DataFrame:

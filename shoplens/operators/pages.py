@@ -166,15 +166,26 @@ def next_page_links(pages: DataFrame, catalog: DataFrame, parsed: DataFrame | No
     return links.filter(keep).select("page_id", "next_url")
 
 
-def pages_to_records(pages: DataFrame, catalog: DataFrame, checkpoint: bool = True) -> DataFrame:
+def parse_report(parsed: DataFrame) -> DataFrame:
+    """Per parsed page: its shop, the number of cards found and the parse error, if any."""
+    return parsed.select("page_id", "shop", F.size("cards").alias("cards"), "parse_error",
+                         F.col("parse_error").isNotNull().alias("failed"))
+
+
+def pages_to_records(pages: DataFrame, catalog: DataFrame, checkpoint: bool = True,
+                     report_path: str | None = None) -> DataFrame:
     """Tagged listing records from usable pages that the crawl really used.
 
     The parsed cards are materialised once (in the shared checkpoint folder)
-    because both the page-use decision and the final rows read them.
+    because both the page-use decision and the final rows read them.  With
+    ``report_path``, a per-page parse report (see ``parse_report``) is written
+    there as Parquet.
     """
     parsed = parsed_ok_pages(pages)
     if checkpoint:
         parsed = cut_lineage(parsed)
+    if report_path:
+        parse_report(parsed).write.mode("overwrite").parquet(report_path)
     rows = type_cards(card_texts(parsed))
     use = pages_until_empty(pages, catalog, rows).filter(F.col("used")).select("page_id", "category")
     page_info = pages.select("page_id", "source", F.col("fetched_at").alias("scraped_at"))
@@ -190,12 +201,15 @@ def parse_failures(pages: DataFrame) -> DataFrame:
                                  F.first("parse_error").alias("example_error")))
 
 
-def union_sources(pages: DataFrame, catalog: DataFrame) -> DataFrame:
+def union_sources(pages: DataFrame, catalog: DataFrame, failures_path: str | None = None) -> DataFrame:
     """All shops' tagged card rows concatenated by name, duplicates kept.
 
-    A shop whose pages fail to parse contributes no rows for them (see
-    ``parse_failures``) and does not stop the others.
+    A shop whose pages fail to parse contributes no rows for them and does not
+    stop the others; with ``failures_path`` the shops with failed pages are
+    written there (see ``parse_failures``).
     """
+    if failures_path:
+        parse_failures(pages).write.mode("overwrite").parquet(failures_path)
     rows = extract_cards(pages)
     tagged = tag_listings(rows, pages, catalog)
     stamp = pages.select("page_id", F.col("fetched_at").cast("timestamp_ntz").alias("scraped_at"))

@@ -24,7 +24,7 @@ def pages_to_reports(pages: DataFrame, catalog: DataFrame, raw: ListingTable, cl
     get ids after the largest id each table holds, in arrival order, so a page
     stored twice adds nothing the second time.  Returns the cleaned batch.
     """
-    records = cut_lineage(page_ops.pages_to_records(pages, catalog))
+    records = cut_lineage(page_ops.pages_to_records(pages, catalog, report_path=f"{out_dir}/parse_report"))
     typed = records.withColumn("scraped_at", F.coalesce("scraped_at", F.lit(run_ts).cast("timestamp_ntz")))
 
     # Raw table: first row per URL in arrival order, URL not stored yet.
