@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import cleaning, stats
 from shoplens.schema import RECORD_SCHEMA
 
-# Dirty listing records: mixed case, a missing title, a repeated URL, a bad price.
+# Dirty listing records made up for the test: mixed case, a missing title, a repeated URL, a bad price.
 DIRTY = [
     (1, "AMAZON", "Laptops", "A", "10", "4.5", "20", "u1", None, None),
     (2, "ebay", "Tablets", None, "99", None, "10", "u2", None, None),
