@@ -251,14 +251,16 @@ def crawl_reach(pages: DataFrame, catalog: DataFrame, links: DataFrame | None =
     """
     if links is None:
         links = next_page_links(pages, catalog)
+    # Every round joins the links; materialise them once so pages are parsed once.
+    links = cut_lineage(links)
     limits = broadcast_if_small(source_limits(catalog))
     stored = pages.select("page_id", "crawl_id", "source", "url", "page_num")
     starts = broadcast_if_small(page_urls(catalog).select(
         F.col("source").alias("_src"), F.col("url").alias("_url"), F.col("page_num").alias("_pn")))
     at_start = stored.join(starts, (stored["source"] == starts["_src"]) & (stored["url"] == starts["_url"]) &
                            ((starts["_pn"] == 1) | (stored["page_num"] == starts["_pn"])), "left_semi")
-    reached = cut_lineage(at_start.select("page_id", "crawl_id", "source", F.lit(1).alias("depth")).distinct())
-    frontier = reached
+    frontier = cut_lineage(at_start.select("page_id", "crawl_id", "source", F.lit(1).alias("depth")).distinct())
+    levels = [frontier]
     max_depth = source_limits(catalog).agg(F.max("max_pages")).first()[0] or 0
     targets = stored.select(F.col("page_id").alias("_pid"), F.col("crawl_id").alias("_cid"),
                             F.col("url").alias("_u"), F.col("source").alias("_s"))
@@ -268,10 +270,16 @@ def crawl_reach(pages: DataFrame, catalog: DataFrame, links: DataFrame | None =
         found = (nxt.join(targets, (nxt["crawl_id"] == targets["_cid"]) & (nxt["next_url"] == targets["_u"]))
                  .select(F.col("_pid").alias("page_id"), F.col("_cid").alias("crawl_id"),
                          F.col("_s").alias("source")).distinct())
-        new = found.join(reached.select("page_id"), "page_id", "left_anti").withColumn("depth", F.lit(depth))
-        new = cut_lineage(new)
+        seen = levels[0].select("page_id")
+        for level in levels[1:]:
+            seen = seen.unionByName(level.select("page_id"))
+        # Each level is a checkpointed leaf, so the plan stays flat as depth grows.
+        new = cut_lineage(found.join(seen, "page_id", "left_anti").withColumn("depth", F.lit(depth)))
         if new.isEmpty():
             break
-        reached = cut_lineage(reached.unionByName(new))
+        levels.append(new)
         frontier = new
+    reached = levels[0]
+    for level in levels[1:]:
+        reached = reached.unionByName(level)
     return reached.select("page_id", "crawl_id", F.col("depth").cast("int"))
