@@ -33,7 +33,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 AGREED_BELOW = "԰"
 # A space inside longer white space can't be used to cut a text beforehand.
 TIED_SPACE = regex.compile(r"\s \s|\s $")
-KEPT_WORDS = 600_000
+KEPT_WORDS = 300_000
 KEPT_LENGTH = 64
 
 
@@ -80,8 +80,8 @@ class WordwiseEncoder:
         return (self.encode_piece(first) if first else b"") + b"".join(map(self._pieces.__getitem__, others))
 
 
-class BytePairCodec(WordwiseEncoder):
-    """Encodes and decodes text with one byte-level BPE vocabulary file (``tokenizers`` JSON)."""
+class BytePairEncoder(WordwiseEncoder):
+    """Encodes text with one byte-level BPE vocabulary file (``tokenizers`` JSON)."""
 
     def __init__(self, definition: bytes):
         super().__init__()
@@ -125,10 +125,6 @@ class BytePairCodec(WordwiseEncoder):
         added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self._added = added
         self._added_pattern = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")")
-        entries = {i: s.encode("latin-1") for s, i in ids.items()} | {i: s.encode("utf-8") for s, i in added.items()}
-        parts = [entries.get(i, b"") for i in range(max(entries) + 1)]
-        self._bytes = np.frombuffer(b"".join(parts), dtype=np.uint8)
-        self._offsets = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int64)
 
     def _seam_holds(self, a: int, b: int) -> bool:
         """Whether no merge across the border of ``a`` and ``b`` comes before those that built them."""
@@ -190,6 +186,18 @@ class BytePairCodec(WordwiseEncoder):
             return np.frombuffer(b"".join(parts), dtype=np.int32)
         return np.frombuffer(self.encode_plain(text), dtype=np.int32)
 
+
+class TokenTable:
+    """Decodes token ids: all tokens' bytes in one row, and where each begins."""
+
+    def __init__(self, definition: bytes):
+        spec, alphabet = json.loads(definition), str.maketrans(byte_alphabet())
+        entries = {i: name.translate(alphabet).encode("latin-1") for name, i in spec["model"]["vocab"].items()}
+        entries |= {t["id"]: t["content"].encode("utf-8") for t in spec.get("added_tokens", [])}
+        parts = [entries.get(i, b"") for i in range(max(entries) + 1)]
+        self._bytes = np.frombuffer(b"".join(parts), dtype=np.uint8)
+        self._offsets = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int64)
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of the token ids; bytes that aren't UTF-8 become replacement characters."""
         if not len(ids):
@@ -201,15 +209,15 @@ class BytePairCodec(WordwiseEncoder):
         return self._bytes[where].tobytes().decode("utf-8", errors="replace")
 
 
-_CODECS: dict[int, tuple[bytes, BytePairCodec]] = {}
+_BUILT: dict[type, tuple[bytes, object]] = {}
 
 
-def codec_of(definition: Broadcast) -> BytePairCodec:
-    """The task's codec for a broadcast vocabulary file, built once per Python worker."""
+def built(kind: type, definition: Broadcast):
+    """The Python worker's own ``kind`` (an encoder or token table) for a broadcast file, built once."""
     data = definition.value
-    known = _CODECS.get(len(data))
+    known = _BUILT.get(kind)
     if known is None or known[0] != data:
-        known = _CODECS[len(data)] = (data, BytePairCodec(data))
+        known = _BUILT[kind] = (data, kind(data))
     return known[1]
 
 
@@ -226,8 +234,8 @@ def encode_documents(docs: DataFrame, definition: Broadcast, keep: list[str] | N
     """
 
     def make(batch):
-        codec = codec_of(definition)
-        found = [codec.encode(t) for t in texts(batch)]
+        encoder = built(BytePairEncoder, definition)
+        found = [encoder.encode(t) for t in texts(batch)]
         offsets = np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32)
         values = np.concatenate(found) if found else np.empty(0, np.int32)
         return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, type=pa.int32()))]
@@ -239,10 +247,10 @@ def decode_documents(encoded: DataFrame, definition: Broadcast, keep: list[str]
     """``encoded`` with ``text``, decoded from ``token_ids`` (NULL or empty ids: an empty text)."""
 
     def make(batch):
-        codec = codec_of(definition)
+        tokens = built(TokenTable, definition)
         column = batch.column("token_ids")
         values, ends = column.values.to_numpy(), column.offsets.to_numpy()
-        return [[codec.decode(values[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]]
+        return [[tokens.decode(values[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]]
 
     return add_columns(encoded, make, "text string", keep)
 

@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.llm.bpe import built
 from shoplens.llm.rows import table, texts
-from shoplens.llm.tokens import encoder_of, rank_file
+from shoplens.llm.tokens import RankEncoder, rank_file
 from shoplens.session import ship_package
 
 SEQUENCE_LENGTH = 2048
@@ -118,7 +119,7 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_of(ranks)
+        encoder = built(RankEncoder, ranks)
         ids, tokens, size = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts(batch), strict=True):

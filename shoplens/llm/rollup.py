@@ -12,8 +12,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.bpe import built
 from shoplens.llm.rows import add_columns, table, texts
-from shoplens.llm.tokens import RANK_FILE, encoder_of, rank_file
+from shoplens.llm.tokens import RANK_FILE, RankEncoder, rank_file
 from shoplens.session import new_run_dir
 from shoplens.sources.folders import finished
 
@@ -74,7 +75,7 @@ def count_tokens(docs: DataFrame, ranks, keep: list[str] | None = None) -> DataF
     """``docs`` with ``n_tokens`` of each whole text (NULL or empty: 0)."""
 
     def make(batch):
-        encoder = encoder_of(ranks)
+        encoder = built(RankEncoder, ranks)
         return [[len(encoder.encode_plain(t)) // 4 for t in texts(batch)]]
 
     return add_columns(docs, make, "n_tokens long", keep)

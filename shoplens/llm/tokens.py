@@ -30,18 +30,6 @@ class RankEncoder(WordwiseEncoder):
         return np.array(self._library.encode_ordinary(piece), dtype=np.int32).tobytes()
 
 
-_ENCODERS: dict[int, tuple[bytes, RankEncoder]] = {}
-
-
-def encoder_of(ranks: Broadcast) -> RankEncoder:
-    """The task's encoder for a broadcast rank file, built once per Python worker."""
-    data = ranks.value
-    known = _ENCODERS.get(len(data))
-    if known is None or known[0] != data:
-        known = _ENCODERS[len(data)] = (data, RankEncoder(data))
-    return known[1]
-
-
 def rank_file(spark: SparkSession, path: str | None = None) -> Broadcast:
     """The rank file for all tasks; by default the one in the folder ``TOKENIZER_DIR`` names."""
     return broadcast_file(spark, path or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
