@@ -1,20 +1,18 @@
 """Extracting listing cards from stored search-result pages.
 
-Each shop has a *card reader*: Python that selects the raw texts of every
-result card from the page's element tree (title, link, price texts, rating
-and review texts, image).  ``parse_pages`` runs the registered readers inside
-one ``mapInArrow`` pass, so every page is parsed once, in parallel, and a page
-that fails to parse is reported in ``parse_error`` instead of failing the job.
-
-Typing and filtering then happen in native Spark columns (``type_cards``)
-with the parsers of ``shoplens.functions.numeric``.  New shops are added with
-``register_reader`` (texts) and ``register_typing`` (columns).
+A shop's page layout is data: which elements are cards, and where the texts of
+each field may stand.  One reader applies any layout inside a single
+``mapInArrow`` pass and returns the candidate texts as found; a page that
+fails to parse is reported in ``parse_error`` instead of failing the job.
+
+Choosing among the candidates, typing and filtering happen in native Spark
+columns (``type_cards``) with the parsers of ``shoplens.functions.numeric``.
+New shops are added with ``register_layout`` and ``register_typing``.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from urllib.parse import urljoin
 
@@ -24,44 +22,138 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions import numeric as num
-from shoplens.functions.html import Element, first_of, parse_html, text_of
+from shoplens.functions.html import Element, parse_html
 from shoplens.functions.text import RELATIVE_LINK_ORIGINS, absolute_url
 from shoplens.session import ship_package
 
-# Raw texts selected from one card, before typing.
-CARD_TEXT_FIELDS = ["title", "href", "price_text", "price_whole", "price_cents", "rating_text",
-                    "rating_class", "reviews_text", "img_src"]
+# Values of ``Place.take`` besides attribute names.
+TEXT = "text of the element and all below it"
+OWN_TEXT = "first text directly inside the element"
 
-CARD_STRUCT = T.StructType(
-    [T.StructField("card_pos", T.IntegerType())]
-    + [T.StructField(f, T.StringType()) for f in CARD_TEXT_FIELDS]
+
+@dataclass(frozen=True)
+class Place:
+    """Where a field's text may stand: elements by selector, inside the first ``within`` if given.
+
+    The first element that has the wanted text or attribute counts, or all of
+    them with ``every``.
+    """
+    selector: str
+    take: str = TEXT
+    within: str | None = None
+    every: bool = False
+
+    def texts(self, node: Element) -> list[str]:
+        around = node if self.within is None else node.select_one(self.within)
+        if around is None:
+            return []
+        found = []
+        for element in around.select(self.selector):
+            if self.take == TEXT:
+                found.append(element.text().strip())
+            elif self.take == OWN_TEXT:
+                found += element.own_texts()[:1]
+            elif element.get(self.take) is not None:
+                found.append(element.get(self.take))
+            if found and not self.every:
+                break
+        return found
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A shop's result page: selectors of its cards (the first that matches anything
+    counts), places of each field's texts in a card, and places of the next-page link."""
+    cards: tuple[str, ...]
+    fields: dict[str, tuple[Place, ...]]
+    next_page: tuple[Place, ...] = ()
+
+    def read(self, root: Element) -> tuple[list[dict[str, list[str]]], str | None]:
+        """Candidate texts of every card by field, and the link to the next page as written."""
+        found = next(filter(None, map(root.select, self.cards)), [])
+        cards = [{name: _gather(card, places) for name, places in self.fields.items()} for card in found]
+        return cards, next(filter(None, _gather(root, self.next_page)), None)
+
+
+def _gather(node: Element, places: tuple[Place, ...]) -> list[str]:
+    return [text for place in places for text in place.texts(node)]
+
+
+def _all(take: str, *selectors: str, within: str | None = None) -> tuple[Place, ...]:
+    return tuple(Place(s, take, within) for s in selectors)
+
+
+# Where the shops put things on their pages.
+INNER = "div.sg-col-inner"
+STARS = ("i.a-icon-star-mini span.a-icon-alt", "i.a-icon-star span.a-icon-alt", ".a-icon-alt")
+NESTEGG_TITLES = ("a.item-title", ".item-title", "h3 a", ".product-title")
+
+MARKETA = Layout(
+    cards=("div[data-component-type='s-search-result']",),
+    fields={
+        "title": _all(TEXT, "h2 span", within=INNER),
+        "href": (Place("h2 a", "href", INNER), Place("a[href*='/dp/']", "href")),
+        "money": (Place(".a-offscreen", TEXT, INNER, every=True),),
+        "whole": _all(TEXT, ".a-price-whole", within=INNER),
+        "cents": _all(TEXT, ".a-price-fraction", within=INNER),
+        "card_money": (Place(".a-offscreen", every=True),),
+        "card_whole": _all(TEXT, ".a-price-whole"),
+        "card_cents": _all(TEXT, ".a-price-fraction"),
+        "stars": _all(TEXT, *STARS, within=INNER),
+        "small": _all(TEXT, "span.a-size-small.a-color-base", within=INNER),
+        "card_stars": _all(TEXT, *STARS),
+        "card_small": _all(TEXT, "span.a-size-small.a-color-base"),
+        "reviews": _all(TEXT, "div[data-cy='reviews-block'] span.a-size-small.puis-normal-weight-text",
+                        "span.a-size-base.s-underline-text", within=INNER),
+        "image": _all("src", "img.s-image", within=INNER),
+    },
+    next_page=_all("href", "a.s-pagination-next:not(.s-pagination-disabled)"),
+)
+
+BIDLANE = Layout(
+    cards=("li.s-item",),
+    fields={
+        "title": _all(TEXT, ".s-item__title"),
+        "href": _all("href", "a.s-item__link"),
+        "money": _all(TEXT, ".s-item__price"),
+        "image": _all("src", ".s-item__image-img"),
+    },
+    next_page=_all("href", "a.pagination__next", "a[aria-label='Next page']"),
+)
+
+CIRCUITDEPOT = Layout(
+    cards=("li.product_wrapper",),
+    fields={
+        "title": _all(TEXT, ".h2 a"),
+        "href": _all("href", ".h2 a"),
+        "money": _all(TEXT, ".price_wrapper .price span[itemprop='price']", ".price_wrapper .price"),
+        "image": _all("src", ".image2 img"),
+    },
 )
 
-PARSED_PAGE_SCHEMA = T.StructType([
-    T.StructField("page_id", T.LongType()),
-    T.StructField("shop", T.StringType()),
-    T.StructField("cards", T.ArrayType(CARD_STRUCT)),
-    T.StructField("next_url", T.StringType()),
-    T.StructField("parse_error", T.StringType()),
-])
-
-_ARROW_CARD = pa.struct([pa.field("card_pos", pa.int32())] + [pa.field(f, pa.string()) for f in CARD_TEXT_FIELDS])
-_ARROW_SCHEMA = pa.schema([
-    pa.field("page_id", pa.int64()),
-    pa.field("shop", pa.string()),
-    pa.field("cards", pa.list_(_ARROW_CARD)),
-    pa.field("next_url", pa.string()),
-    pa.field("parse_error", pa.string()),
-])
-
-CardReader = Callable[[Element], "tuple[list[dict], str | None]"]
-_READERS: dict[str, CardReader] = {}
+NESTEGG = Layout(
+    cards=("div.item-cell", ".item-container", "[data-testid='product-item']", ".product-item"),
+    fields={
+        "title": _all(OWN_TEXT, *NESTEGG_TITLES),
+        "href": _all("href", *NESTEGG_TITLES),
+        "whole": _all(OWN_TEXT, "li.price-current strong", ".price-current strong", ".price .price-main"),
+        "cents": _all(OWN_TEXT, "li.price-current sup", ".price-current sup", ".price .price-decimal"),
+        "stars": _all("class", "a.item-rating"),
+        "reviews": _all(OWN_TEXT, "span.item-rating-num"),
+        "image": (Place("a.item-img img", "src"), Place("a.item-img img", "data-src"), Place("img", "src")),
+    },
+    next_page=_all("href", 'a[title="Next"]', 'a[aria-label="Next"]', ".pagination .next", ".pager .next"),
+)
+
+_LAYOUTS: dict[str, Layout] = {
+    "marketa": MARKETA, "bidlane": BIDLANE, "circuitdepot": CIRCUITDEPOT, "nestegg": NESTEGG,
+}
 _TYPINGS: dict[str, Callable[[], "CardTyping"]] = {}
 
 
-def register_reader(source: str, reader: CardReader) -> None:
-    """Register the Python card reader of a shop (key compared lower-cased)."""
-    _READERS[source.lower()] = reader
+def register_layout(source: str, layout: Layout) -> None:
+    """Register where a shop puts its card texts (key compared lower-cased)."""
+    _LAYOUTS[source.lower()] = layout
 
 
 def register_typing(source: str, typing: Callable[[], "CardTyping"]) -> None:
@@ -70,236 +162,44 @@ def register_typing(source: str, typing: Callable[[], "CardTyping"]) -> None:
 
 
 def registered_sources() -> list[str]:
-    return sorted(set(_READERS) & set(_TYPINGS))
-
-
-def _href(e: Element | None) -> str | None:
-    return None if e is None else e.get("href")
-
-
-def _src(e: Element | None) -> str | None:
-    return None if e is None else e.get("src")
-
-
-# ---- marketa ------------------------------------------------------------------
-
-_MONEY = re.compile(r"^[$€£]\s?\d")
-_LEAD_NUMBER = re.compile(r"[0-9.]+")
-
-
-def _marketa_price(node: Element) -> str | None:
-    for tag in node.select(".a-offscreen"):
-        t = tag.text().strip()
-        if _MONEY.match(t):
-            return t
-    whole = node.select_one(".a-price-whole")
-    frac = node.select_one(".a-price-fraction")
-    if whole is not None and frac is not None:
-        return f"${whole.text().strip()}.{frac.text().strip()}"
-    if whole is not None:
-        return f"${whole.text().strip()}"
-    return None
-
-
-def _marketa_rating(node: Element) -> str | None:
-    tag = first_of(node, ["i.a-icon-star-mini span.a-icon-alt", "i.a-icon-star span.a-icon-alt", ".a-icon-alt"])
-    if tag is not None:
-        t = tag.text().strip()
-        m = _LEAD_NUMBER.match(t) if t else None
-        if m:
-            return m.group(0)
-    tag = node.select_one("span.a-size-small.a-color-base")
-    if tag is not None:
-        m = _LEAD_NUMBER.match(tag.text().strip())
-        if m:
-            return m.group(0)
-    return None
-
-
-def read_marketa(root: Element) -> tuple[list[dict], str | None]:
-    cards = []
-    for pos, card in enumerate(root.select("div[data-component-type='s-search-result']")):
-        inner = card.select_one("div.sg-col-inner")
-        link = inner.select_one("h2 a") if inner is not None else None
-        if link is None:
-            link = card.select_one("a[href*='/dp/']")
-        price = _marketa_price(inner) if inner is not None else None
-        if not price:
-            price = _marketa_price(card)
-        rating = _marketa_rating(inner) if inner is not None else None
-        if not rating:
-            rating = _marketa_rating(card)
-        reviews = None
-        if inner is not None:
-            reviews = first_of(inner, ["div[data-cy='reviews-block'] span.a-size-small.puis-normal-weight-text",
-                                       "span.a-size-base.s-underline-text"])
-        cards.append({
-            "card_pos": pos,
-            "title": text_of(inner.select_one("h2 span")) if inner is not None else None,
-            "href": _href(link),
-            "price_text": price,
-            "rating_text": rating,
-            "reviews_text": text_of(reviews),
-            "img_src": _src(inner.select_one("img.s-image")) if inner is not None else None,
-        })
-    nxt = root.select_one("a.s-pagination-next:not(.s-pagination-disabled)")
-    return cards, _href(nxt)
-
-
-# ---- bidlane ------------------------------------------------------------------
-
-def read_bidlane(root: Element) -> tuple[list[dict], str | None]:
-    cards = []
-    for pos, card in enumerate(root.select("li.s-item")):
-        cards.append({
-            "card_pos": pos,
-            "title": text_of(card.select_one(".s-item__title")),
-            "href": _href(card.select_one("a.s-item__link")),
-            "price_text": text_of(card.select_one(".s-item__price")),
-            "img_src": _src(card.select_one(".s-item__image-img")),
-        })
-    nxt = first_of(root, ["a.pagination__next", "a[aria-label='Next page']"])
-    return cards, _href(nxt)
-
-
-# ---- circuitdepot ---------------------------------------------------------------
-
-def read_circuitdepot(root: Element) -> tuple[list[dict], str | None]:
-    cards = []
-    for pos, card in enumerate(root.select("li.product_wrapper")):
-        link = card.select_one(".h2 a")
-        price_tag = card.select_one(".price_wrapper .price span[itemprop='price']")
-        if price_tag is None:
-            price_tag = card.select_one(".price_wrapper .price")
-        cards.append({
-            "card_pos": pos,
-            "title": text_of(link),
-            "href": _href(link),
-            "price_text": text_of(price_tag),
-            "img_src": _src(card.select_one(".image2 img")),
-        })
-    return cards, None
-
-
-# ---- nestegg ------------------------------------------------------------------
-
-_NESTEGG_CARDS = ["div.item-cell", ".item-container", "[data-testid='product-item']", ".product-item"]
-_NESTEGG_TITLES = ["a.item-title", ".item-title", "h3 a", ".product-title"]
-
-
-def _first_own_text(card: Element, selectors: list[str]) -> str | None:
-    for s in selectors:
-        for e in card.select(s):
-            texts = e.own_texts()
-            if texts:
-                if texts[0]:
-                    return texts[0]
-                break
-    return None
-
-
-def _first_own_text_of(card: Element, selector: str) -> str | None:
-    for e in card.select(selector):
-        texts = e.own_texts()
-        if texts:
-            return texts[0]
-    return None
-
-
-def _first_attr(card: Element, selector: str, attr: str) -> str | None:
-    for e in card.select(selector):
-        v = e.get(attr)
-        if v is not None:
-            return v
-    return None
-
-
-def read_nestegg(root: Element) -> tuple[list[dict], str | None]:
-    found: list[Element] = []
-    for s in _NESTEGG_CARDS:
-        found = root.select(s)
-        if found:
-            break
-    cards = []
-    for pos, card in enumerate(found):
-        href = None
-        for s in _NESTEGG_TITLES:
-            href = _first_attr(card, s, "href")
-            if href:
-                break
-        whole = (_first_own_text_of(card, "li.price-current strong") or _first_own_text_of(card, ".price-current strong")
-                 or _first_own_text_of(card, ".price .price-main"))
-        cents = (_first_own_text_of(card, "li.price-current sup") or _first_own_text_of(card, ".price-current sup")
-                 or _first_own_text_of(card, ".price .price-decimal"))
-        img = (_first_attr(card, "a.item-img img", "src") or _first_attr(card, "a.item-img img", "data-src")
-               or _first_attr(card, "img", "src"))
-        cards.append({
-            "card_pos": pos,
-            "title": _first_own_text(card, _NESTEGG_TITLES),
-            "href": href or None,
-            "price_whole": whole,
-            "price_cents": cents,
-            "rating_class": _first_attr(card, "a.item-rating", "class"),
-            "reviews_text": _first_own_text_of(card, "span.item-rating-num"),
-            "img_src": img,
-        })
-    nxt = None
-    for s in ['a[title="Next"]', 'a[aria-label="Next"]', ".pagination .next", ".pager .next"]:
-        nxt = _first_attr(root, s, "href")
-        if nxt:
-            break
-    return cards, nxt or None
-
-
-register_reader("marketa", read_marketa)
-register_reader("bidlane", read_bidlane)
-register_reader("circuitdepot", read_circuitdepot)
-register_reader("nestegg", read_nestegg)
-
-
-def _parse_batches(batches: Iterator[pa.RecordBatch], readers: dict[str, CardReader]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        cols = batch.to_pydict()
-        out_ids, out_shop, out_cards, out_next, out_err = [], [], [], [], []
-        for page_id, source, url, html in zip(cols["page_id"], cols["source"], cols["url"], cols["html"]):
-            reader = readers.get((source or "").lower())
-            cards, nxt, err = [], None, None
-            if reader is not None:
-                try:
-                    cards, href = reader(parse_html(html))
-                    if href:
-                        nxt = urljoin(url or "", href)
-                except Exception as exc:
-                    cards, nxt, err = [], None, f"{type(exc).__name__}: {exc}"[:500]
-            out_ids.append(page_id)
-            out_shop.append((source or "").lower() if source is not None else None)
-            out_cards.append([{f: c.get(f) for f in ["card_pos", *CARD_TEXT_FIELDS]} for c in cards])
-            out_next.append(nxt)
-            out_err.append(err)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(out_ids, pa.int64()), pa.array(out_shop, pa.string()), pa.array(out_cards, pa.list_(_ARROW_CARD)),
-             pa.array(out_next, pa.string()), pa.array(out_err, pa.string())],
-            schema=_ARROW_SCHEMA)
+    return sorted(set(_LAYOUTS) & set(_TYPINGS))
+
+
+_PARSED = "shop string, cards array<map<string, array<string>>>, next_url string, parse_error string"
+_ARROW_PARSED = (pa.string(), pa.list_(pa.map_(pa.string(), pa.list_(pa.string()))), pa.string(), pa.string())
+
+
+def _parse(layout: Layout | None, url: str | None, html: str | None) -> tuple[list, str | None, str | None]:
+    """Cards, next-page link and error of one page."""
+    if layout is None:
+        return [], None, None
+    try:
+        cards, href = layout.read(parse_html(html))
+        return [list(card.items()) for card in cards], urljoin(url or "", href) if href else None, None
+    except Exception as error:
+        return [], None, f"{type(error).__name__}: {error}"
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """One row per page: its cards' raw texts, the resolved next-page link, and
-    the parse error if any.  Only the four columns the readers need are sent
-    to Python."""
+    """Each page with its cards' candidate texts, the resolved next-page link and the
+    parse error if any, in place of its markup.  Every page is parsed where it is
+    read; smaller input splits give more tasks."""
     ship_package(pages.sparkSession)
-    readers = dict(_READERS)  # shipped with the task, so readers registered at run time apply
+    layouts = dict(_LAYOUTS)  # shipped with the task, so layouts registered at run time apply
+    kept = [c for c in pages.columns if c != "html"]
+    schema = T.StructType([pages.schema[c] for c in kept] + T.StructType.fromDDL(_PARSED).fields)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _parse_batches(batches, readers)
+        for batch in batches:
+            shops = [None if s is None else s.lower() for s in batch.column("source").to_pylist()]
+            urls, markup = batch.column("url").to_pylist(), batch.column("html").to_pylist()
+            read = [_parse(layouts.get(s), u, h) for s, u, h in zip(shops, urls, markup)]
+            made = [shops, *([r[i] for r in read] for i in range(3))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(c) for c in kept] + [pa.array(v, t) for v, t in zip(made, _ARROW_PARSED)],
+                names=schema.names)
 
-    slim = pages.select("page_id", "source", "url", "html")
-    # Parsing is CPU-bound.  Large inputs arrive in many file splits already;
-    # an input in fewer partitions than the cluster has task slots (a small
-    # file, one row group) is spread out first so every core parses.
-    slots = pages.sparkSession.sparkContext.defaultParallelism
-    if slim.rdd.getNumPartitions() < slots:
-        slim = slim.repartition(slots, "page_id")
-    return slim.mapInArrow(parse, PARSED_PAGE_SCHEMA)
+    return pages.mapInArrow(parse, schema)
 
 
 # ---- typing (native columns) ------------------------------------------------------
@@ -318,35 +218,50 @@ class CardTyping:
     img_url: Column
 
 
+def first(field: str) -> Column:
+    """The field's first candidate text; NULL without any."""
+    return F.get(F.col("texts")[field], 0)
+
+
+def first_filled(field: str) -> Column:
+    """The field's first candidate text that isn't empty."""
+    return F.get(F.filter(F.col("texts")[field], lambda text: text != ""), 0)
+
+
 def type_marketa() -> CardTyping:
-    """One row per card, even untitled; prices via the money text, ratings via the
-    leading number, review counts read leniently."""
-    return CardTyping(F.lit(True), F.col("title"), num.price_from_text("price_text"),
-                      num.decimal_reading("rating_text"), num.reviews_lenient("reviews_text"),
-                      absolute_url(F.lit("marketa"), F.col("href")), F.col("img_src"))
+    """One row per card, even untitled.  Prices and ratings are looked for in the card's
+    inner part, then in all of it; review counts are read leniently."""
+    price = F.coalesce(
+        num.price_pick_candidate(F.col("texts")["money"], first("whole"), first("cents")),
+        num.price_pick_candidate(F.col("texts")["card_money"], first("card_whole"), first("card_cents")))
+    ratings = F.array(*map(first_filled, ("stars", "small", "card_stars", "card_small")))
+    rating = F.get(F.filter(ratings, lambda text: text.rlike("^[0-9.]")), 0)
+    return CardTyping(F.lit(True), first("title"), num.price_from_text(price), num.rating_from_text(rating),
+                      num.reviews_lenient(first("reviews")), absolute_url(F.lit("marketa"), first("href")),
+                      first("image"))
 
 
 def type_bidlane() -> CardTyping:
     """Titled cards that are not the 'results for' banner; ratings not collected."""
-    keep = F.col("title").isNotNull() & (F.col("title") != "") & ~F.col("title").contains("results for")
-    return CardTyping(keep, F.col("title"), num.price_from_text("price_text"), F.lit(-1.0), F.lit(-1),
-                      F.col("href"), F.col("img_src"))
+    title = first("title")
+    return CardTyping((title != "") & ~title.contains("results for"), title, num.price_from_text(first("money")),
+                      F.lit(-1.0), F.lit(-1), first("href"), first("image"))
 
 
 def type_circuitdepot() -> CardTyping:
     """Cards with a non-empty title and a readable price; ratings not collected."""
-    price = num.price_first_number("price_text")
-    keep = F.col("title").isNotNull() & (F.col("title") != "") & price.isNotNull()
-    url = absolute_url(F.lit("circuitdepot"), F.col("href"), RELATIVE_LINK_ORIGINS)
-    return CardTyping(keep, F.col("title"), price, F.lit(-1.0), F.lit(-1), url, F.col("img_src"))
+    title, price = first("title"), num.price_first_number(first("money"))
+    url = absolute_url(F.lit("circuitdepot"), first("href"), RELATIVE_LINK_ORIGINS)
+    return CardTyping((title != "") & price.isNotNull(), title, price, F.lit(-1.0), F.lit(-1), url, first("image"))
 
 
 def type_nestegg() -> CardTyping:
     """Cards with a title and a link; price from whole and cents parts."""
-    keep = F.col("title").isNotNull() & (F.col("title") != "") & F.col("href").isNotNull() & (F.col("href") != "")
-    return CardTyping(keep, num.strip_ws("title"), num.price_from_parts("price_whole", "price_cents"),
-                      num.rating_from_class("rating_class"), num.reviews_in_parens("reviews_text"),
-                      F.col("href"), F.col("img_src"))
+    title, href = first_filled("title"), first_filled("href")
+    return CardTyping(title.isNotNull() & href.isNotNull(), num.strip_ws(title),
+                      num.price_from_parts(first_filled("whole"), first_filled("cents")),
+                      num.rating_from_class(first("stars")), num.reviews_in_parens(first("reviews")),
+                      href, first_filled("image"))
 
 
 register_typing("marketa", type_marketa)
@@ -359,20 +274,21 @@ _OUTPUT_TYPES = (("title", "string"), ("price", "double"), ("rating", "double"),
 
 
 def card_texts(parsed: DataFrame) -> DataFrame:
-    """Explode parsed pages into one row per card, tagged with the page's lower-cased source."""
-    return parsed.select("page_id", F.col("shop").alias("_shop"), F.explode("cards").alias("c")).select(
-        "page_id", "_shop", "c.*")
+    """One row per card of parsed pages: the page's columns, ``card_pos`` and ``texts`` by field."""
+    page = [c for c in parsed.columns if c not in ("cards", "next_url", "parse_error")]
+    return parsed.select(*page, F.posexplode("cards").alias("card_pos", "texts"))
 
 
-def type_cards(cards: DataFrame, sources: list[str] | None = None) -> DataFrame:
+def type_cards(cards: DataFrame, sources: list[str] | None = None, keep_columns: Sequence[str] = ()) -> DataFrame:
     """Apply each shop's typing to its cards in one projection.
 
     Every output column is a CASE over the card's shop, so the cards (and the
     parse behind them) are read once whatever the number of shops.
+    ``keep_columns`` names columns of the page to return with each row.
     """
     shops = sources if sources is not None else registered_sources()
     typings = {shop: _TYPINGS[shop]() for shop in shops}
-    shop = F.col("_shop")
+    shop = F.col("shop")
     keep = F.lit(False)
     for name, t in typings.items():
         keep = keep | ((shop == name) & F.coalesce(t.keep, F.lit(False)))
@@ -383,4 +299,4 @@ def type_cards(cards: DataFrame, sources: list[str] | None = None) -> DataFrame:
             value = getattr(t, column).cast(dtype)
             expr = F.when(shop == name, value) if expr is None else expr.when(shop == name, value)
         outputs.append((expr if expr is not None else F.lit(None).cast(dtype)).alias(column))
-    return cards.filter(keep).select("page_id", "card_pos", *outputs)
+    return cards.filter(keep).select("page_id", "card_pos", *keep_columns, *outputs)

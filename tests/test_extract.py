@@ -128,15 +128,12 @@ def test_tagging_and_use(spark):
 
 
 def test_parse_errors_are_reported_not_raised(spark):
-    def broken(root):
-        raise RuntimeError("layout changed")
-
-    extract.register_reader("brokenshop", broken)
+    extract.register_layout("brokenshop", extract.Layout(cards=("li::before",), fields={}))
     extract.register_typing("brokenshop", extract.type_bidlane)
     try:
         df = spark.createDataFrame([(9, 1, "brokenshop", "x", "https://x/", 1, 200, TS, "<li></li>")], PAGE_DDL)
         parsed = pages.parsed_ok_pages(df).collect()
-        assert parsed[0].parse_error.startswith("RuntimeError") and parsed[0].cards == []
+        assert parsed[0].parse_error.startswith("ValueError") and parsed[0].cards == []
     finally:
-        extract._READERS.pop("brokenshop", None)
+        extract._LAYOUTS.pop("brokenshop", None)
         extract._TYPINGS.pop("brokenshop", None)
