@@ -21,8 +21,8 @@ from shoplens.operators import cleaning, compare, distributions, features, filte
 from shoplens.operators import pages as pages_ops
 from shoplens.operators.storage import ListingTable
 from shoplens.plans import crawl, ingest, reports
-from shoplens.schema import LISTING_SCHEMA, conform_to
-from shoplens.session import new_run_dir
+from shoplens.schema import LISTING_SCHEMA
+from shoplens.session import cut_lineage, new_run_dir
 from shoplens.sources import sinks
 from shoplens.sources.tables import read_table, scan_listings as _scan
 
@@ -312,13 +312,17 @@ def unseen_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_new_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    conformed = cleaning.conform_records(_records(spark, data_dir), DEFAULT_RUN_TS)
-    return storage.append_new_raw(conformed, _raw(spark, data_dir))
+    """Append the batch's unseen URLs to the raw table; returns the appended rows."""
+    raw, _ = _tables(spark, data_dir, new_run_dir(spark, "append_new_raw"))
+    _, written = ingest.ingest_records(_records(spark, data_dir), raw, DEFAULT_RUN_TS)
+    return spark.read.parquet(written)
 
 
 def append_new_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = cleaning.clean_listing_table(_records(spark, data_dir))
-    appended, _ = storage.split_new_clean(cleaned, _clean(spark, data_dir))
+    """Append a cleaned batch's new valid rows to the clean table and set the others aside; returns the former."""
+    run_dir = new_run_dir(spark, "append_new_clean")
+    _, clean = _tables(spark, data_dir, run_dir)
+    appended, _ = ingest.clean_and_store(_records(spark, data_dir), clean, f"{run_dir}/quarantine")
     return appended
 
 
@@ -339,8 +343,8 @@ EXPORT_FILTERS = {"source": "marketa", "category": "laptops", "brand": "x", "rat
 
 def export_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = filters.equality_filters(_clean(spark, data_dir), EXPORT_FILTERS)
-    path = sinks.export(kept, new_run_dir(spark, "export_filtered"), "csv")
-    return conform_to(sinks.read_csv_export(spark, path, LISTING_SCHEMA), LISTING_SCHEMA)
+    sinks.export(kept, new_run_dir(spark, "export_filtered"), "csv")
+    return kept
 
 
 # ---- pages ------------------------------------------------------------------------
@@ -470,7 +474,8 @@ def overall_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    report = reports.report_json(_clean(spark, data_dir))
+    # Stored once, so that the file and the result hold the same text.
+    report = cut_lineage(reports.report_json(_clean(spark, data_dir)))
     sinks.write_text_document(report, "report", new_run_dir(spark, "export_report"))
     return report
 

@@ -86,6 +86,11 @@ def clean_listing_table(df: DataFrame) -> DataFrame:
     return conform_to(clean_listings(df), LISTING_SCHEMA)
 
 
+def wall_time(time: datetime) -> Column:
+    """A time without zone exactly as given, whatever zone the driver is in."""
+    return F.lit(time.replace(tzinfo=None).isoformat(sep=" ")).cast(T.TimestampNTZType())
+
+
 def conform_records(df: DataFrame, run_ts: datetime | Column) -> DataFrame:
     """Fit incoming records to the typed listing schema.
 
@@ -93,7 +98,7 @@ def conform_records(df: DataFrame, run_ts: datetime | Column) -> DataFrame:
     ``scraped_at`` takes ``run_ts``; text columns are left untouched; absent
     columns come out as typed NULLs.
     """
-    ts = run_ts if isinstance(run_ts, Column) else F.lit(run_ts).cast(T.TimestampNTZType())
+    ts = run_ts if isinstance(run_ts, Column) else wall_time(run_ts)
     cols = {
         "price": numeric_text(_as_text("price", df)),
         "rating": numeric_text(_as_text("rating", df)),

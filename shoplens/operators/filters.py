@@ -45,7 +45,8 @@ def numeric_equal_predicate(df: DataFrame, column: str, op: str, value: Any,
     if op == "==":
         return diff < tolerance
     if op == "!=":
-        return diff > tolerance
+        # NaN differs from no number: Spark would order it above the tolerance.
+        return (diff > tolerance) & ~F.isnan(F.col(column))
     raise ValueError(f"unknown operator: {op!r}")
 
 

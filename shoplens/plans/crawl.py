@@ -25,7 +25,7 @@ def pages_to_reports(pages: DataFrame, catalog: DataFrame, raw: ListingTable, cl
     stored twice adds nothing the second time.  Returns the cleaned batch.
     """
     records = cut_lineage(page_ops.pages_to_records(pages, catalog, report_path=f"{out_dir}/parse_report"))
-    typed = records.withColumn("scraped_at", F.coalesce("scraped_at", F.lit(run_ts).cast("timestamp_ntz")))
+    typed = records.withColumn("scraped_at", F.coalesce("scraped_at", cleaning.wall_time(run_ts)))
 
     # Raw table: first row per URL in arrival order, URL not stored yet.
     raw_new = storage.append_new_raw(typed, raw.read(), ARRIVAL_ORDER)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.numeric import finite_or_null
+from shoplens.operators.cleaning import wall_time
 from shoplens.operators import compare, distributions, features, filters, stats
 from shoplens.sources import sinks
 
@@ -131,7 +132,7 @@ def store_summary(df: DataFrame, run_id: str, run_ts: datetime) -> DataFrame:
     """One report document per scope: each source's rows, then all rows."""
     docs = report_json(scoped_rows(df), ["scope"])
     return docs.select(F.lit(run_id).alias("run_id"), F.col("scope").alias("source"),
-                       F.lit(run_ts).cast("timestamp_ntz").alias("analysis_time"),
+                       wall_time(run_ts).alias("analysis_time"),
                        F.col("report").alias("summary_json"))
 
 
@@ -142,18 +143,22 @@ def store_group_stats(df: DataFrame, run_id: str) -> DataFrame:
 
 
 def store_trends(df: DataFrame, run_id: str) -> DataFrame:
-    """Price and review trends per scope, as sorted JSON arrays of {category, source, value}."""
+    """Price and review trends per scope, as sorted JSON arrays of {category, source, value}.
+
+    Every scope has both; one without categories has empty arrays.
+    """
     scoped = scoped_rows(df)
-    out = None
-    for trend_type, frame in (("price_trend", stats.price_trend(scoped, ["scope"])),
-                              ("review_trend", stats.review_trend(scoped, ["scope"]))):
-        value_col = "price" if trend_type == "price_trend" else "review_count"
-        rows = frame.select("scope", "category", "source", F.col(value_col).alias("value"))
-        docs = _json_array_by(rows, ["scope"], "trend_json").select(
-            F.lit(run_id).alias("run_id"), F.col("scope").alias("source"),
-            F.lit(trend_type).alias("trend_type"), "trend_json")
-        out = docs if out is None else out.unionByName(docs)
-    return out
+    price = stats.price_trend(scoped, ["scope"]).withColumnRenamed("price", "value")
+    reviews = stats.review_trend(scoped, ["scope"]).withColumnRenamed("review_count", "value")
+    rows = price.select(F.lit("price_trend").alias("trend_type"), "scope", "category", "source", "value").unionByName(
+        reviews.select(F.lit("review_trend").alias("trend_type"), "scope", "category", "source", "value"))
+    docs = _json_array_by(rows, ["scope", "trend_type"], "trend_json")
+    types = F.explode(F.array(F.lit("price_trend"), F.lit("review_trend"))).alias("trend_type")
+    every = df.select(F.col("source").alias("scope")).where("scope is not null").distinct().unionByName(
+        df.sparkSession.createDataFrame([(ALL_SCOPE,)], "scope string")).distinct().select("scope", types)
+    return every.join(docs, ["scope", "trend_type"], "left").select(
+        F.lit(run_id).alias("run_id"), F.col("scope").alias("source"), "trend_type",
+        F.coalesce("trend_json", F.lit("[]")).alias("trend_json"))
 
 
 def persist_run_results(df: DataFrame, out_dir: str, run_id: str, run_ts: datetime) -> dict[str, str]:

@@ -3,8 +3,9 @@
 A file-source stream over a folder of Parquet (or JSON) record files feeds
 ``foreachBatch``.  Each micro-batch is conformed and deduplicated exactly as
 the batch job does, then anti-joined against the raw table *as it stood before
-this micro-batch*, and written to the table's folder ``batch=<batch id>``
-with overwrite.  Progress lives in the checkpoint folder, so after a stop or
+this micro-batch*, and written to the table's folder ``batch=<feed>-<number>``
+with overwrite.  Batch numbers start again at 0 with every new checkpoint, so
+each checkpoint folder holds the name of its own feed.  Progress lives in the checkpoint folder, so after a stop or
 an executor loss the stream replays at most the unfinished micro-batch, and
 replaying it rewrites the same folder: nothing is lost or appended twice.
 
@@ -14,6 +15,7 @@ makes "seen in an earlier batch" the same as "smaller id".
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +24,22 @@ from pyspark.sql import types as T
 
 from shoplens.operators import cleaning, storage
 from shoplens.operators.storage import ListingTable
+from shoplens.sources.folders import finished
 
 
-def _process(raw: ListingTable, run_ts: datetime):
+def feed_of(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The unique name of the feed that a checkpoint folder belongs to, given at the first call."""
+    folder = f"{checkpoint_dir.rstrip('/')}/feed"
+    if not finished(spark, folder):
+        spark.createDataFrame([(uuid.uuid4().hex,)], "feed string").coalesce(1).write.mode("overwrite").text(folder)
+    return spark.read.text(folder).first()[0]
+
+
+def _process(raw: ListingTable, feed: str, run_ts: datetime):
     def run(batch: DataFrame, batch_id: int) -> None:
         conformed = cleaning.conform_records(batch, run_ts)
-        new = storage.append_new_raw(conformed, raw.read(before_batch=batch_id))
-        raw.append(new, batch=batch_id)
+        new = storage.append_new_raw(conformed, raw.read(feed, before=batch_id))
+        raw.append(new, batch=f"{feed}-{batch_id}")
     return run
 
 
@@ -38,7 +49,7 @@ def start_records_ingest(spark: SparkSession, input_dir: str, input_schema: T.St
     """Start the ingest stream; with ``available_now`` it stops once caught up."""
     stream = (spark.readStream.schema(input_schema).format(input_format)
               .option("maxFilesPerTrigger", files_per_batch).load(input_dir))
-    writer = (stream.writeStream.foreachBatch(_process(raw, run_ts))
+    writer = (stream.writeStream.foreachBatch(_process(raw, feed_of(spark, checkpoint_dir), run_ts))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

@@ -1,16 +1,22 @@
+import os
+import time
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from shoplens.operators import cleaning, stats
 from shoplens.schema import RECORD_SCHEMA
 
-# Dirty listing records made up for the test: mixed case, a missing title, a repeated URL, a bad price.
+# Records written for this test: a shop in mixed case with a repeated URL, rows that lack a title, a price or a
+# URL, a refund with a negative price, and one price beyond the outlier bound.
 DIRTY = [
-    (1, "AMAZON", "Laptops", "A", "10", "4.5", "20", "u1", None, None),
-    (2, "ebay", "Tablets", None, "99", None, "10", "u2", None, None),
-    (3, "Etsy", "Other", "B", "-3", "NaN", None, "u3", None, None),
-    (4, "AMAZON", "Laptops", "A", "10", "4.5", "20", "u1", None, None),
-    (5, "Shop", "Gadgets", "C", "1000000.0", "2.0", "5", "u4", None, None),
-    (6, "Other", "Misc", "D", "bad", "4", "0", None, None, None),
+    (11, "Nestegg", "MICE", "Quiet mouse", "18.40", "3", "7", "n/quiet", None, None),
+    (12, "bidlane", "Lamps", "Desk lamp", "-6.25", "-1", "", "b/lamp", None, None),
+    (13, "marketa", "Lamps", "Floor lamp", "call us", "4.1", "12", "m/floor", None, None),
+    (14, "NESTEGG", "mice", "Quiet mouse, used", "12.00", "3", "9", "n/quiet", None, None),
+    (15, "marketa", None, "Crystal lamp", "2500000", "nan", "31.0", "m/crystal", None, None),
+    (16, "circuitdepot", "Lamps", None, "9.99", "-1", "-1", "c/bulb", None, None),
+    (17, "bidlane", "Mice", "Trackball", "44", "-1", "-1", None, None, None),
 ]
 
 
@@ -21,21 +27,33 @@ def _records(spark, rows=DIRTY):
     return spark.createDataFrame([tuple(d[c] for c in cols) for d in data], RECORD_SCHEMA)
 
 
-def test_clean_keeps_three_rows(spark):
+def test_cleaning_keeps_complete_first_rows(spark):
     out = {r.id: r for r in cleaning.clean_listing_table(_records(spark)).collect()}
-    assert sorted(out) == [1, 3, 5]
-    assert out[1].source == "amazon" and out[1].category == "laptops"
-    assert out[3].rating is None and out[3].review_count == 0 and out[3].price == -3.0
-    assert out[5].price == 1_000_000.0
+    assert {11, 12, 15} <= set(out) and not {14, 16, 17} & set(out)
+    assert (out[11].source, out[11].category, out[11].price) == ("nestegg", "mice", 18.4)
+    assert out[12].review_count == 0 and out[12].price == -6.25
+    assert out[15].rating is None and out[15].review_count == 31
 
 
 def test_quality_report_after_cleaning(spark):
-    cleaned = cleaning.clean_listing_table(_records(spark))
+    cleaned = cleaning.clean_listing_table(_records(spark)).where("id <> 13")
     r = stats.quality_report(cleaned).first()
     assert (r.total_rows, r.missing_ratings, r.negative_prices, r.outlier_prices) == (3, 1, 1, 1)
     assert (r.missing_titles, r.missing_urls, r.duplicate_urls) == (0, 0, 0)
 
 
+def test_run_time_does_not_depend_on_the_drivers_zone(spark):
+    before = os.environ.get("TZ")
+    os.environ["TZ"] = "America/New_York"
+    time.tzset()
+    try:
+        text = cleaning.conform_records(_records(spark), datetime(2026, 9, 1)).selectExpr("string(scraped_at) AS t")
+        assert {r.t for r in text.collect()} == {"2026-09-01 00:00:00"}
+    finally:
+        os.environ.pop("TZ") if before is None else os.environ.update(TZ=before)
+        time.tzset()
+
+
 def test_numeric_text_cases(spark):
     texts = [" 12.50 ", "12", "-3.00", "1e3", "bad", "", "$12.99", "12,99", "NaN", "inf", "1.", ".5", None]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, price string")

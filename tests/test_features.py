@@ -1,7 +1,8 @@
 from shoplens.operators import features
 
-ROWS = [(1, "A", "laptop", "amazon", 1000.0), (2, "B", "laptop", "mc", 1100.0),
-        (3, "C", "desktop", "amazon", 900.0), (4, "D", "desktop", "mc", 950.0)]
+# Written for this test: prices 20, 30, 50 and 90, so the quartiles are 27.5, 40 and 60.
+ROWS = [(1, "Fan", "cooling", "bidlane", 50.0), (2, "Chiller", "cooling", "nestegg", 90.0),
+        (3, "Paste", "parts", "bidlane", 20.0), (4, "Cable", "parts", "nestegg", 30.0)]
 DDL = "id long, title string, category string, source string, price double"
 
 
@@ -10,14 +11,14 @@ def test_four_prices(spark):
     assert {i: r.price_group for i, r in out.items()} == {1: "Mid-High", 2: "High", 3: "Low", 4: "Mid-Low"}
     assert {i for i, r in out.items() if r.expensive} == {1, 2}
     assert not any(r.outlier for r in out.values())
-    # Quantiles 907.5, 937.5, 975, 1025, 1085.
+    # Quantiles 21.5, 27.5, 40, 60, 84.
     assert [out[4].price_q_5, out[4].price_q_25, out[4].price_q_50] == [True, True, False]
     assert [out[2].price_q_75, out[2].price_q_95] == [True, True]
     assert [out[1].price_q_75] == [False]
 
 
 def test_single_row(spark):
-    r = features.price_features(spark.createDataFrame([(1, "X", "tablet", "amazon", 100.0)], DDL)).first()
+    r = features.price_features(spark.createDataFrame([(1, "Hub", "parts", "marketa", 64.0)], DDL)).first()
     assert (r.expensive, r.price_group, r.price_flag) == (False, "Low", "normal")
 
 

@@ -7,6 +7,8 @@ from shoplens.operators import compare, distributions, storage
 from shoplens.operators.storage import ListingTable
 from shoplens.plans import ingest, reports
 from shoplens.schema import LISTING_SCHEMA, RECORD_SCHEMA
+from shoplens.sources import sinks
+from shoplens.streaming.ingest import _process, run_records_ingest
 
 TS = datetime(2026, 9, 1)
 
@@ -53,20 +55,64 @@ def test_assign_ids_dense_after_max(spark):
 
 
 COMPARE_DDL = "title string, category string, source string, price double, rating double, review_count long"
-COMPARE_ROWS = [("A", "laptop", "amazon", 1000.0, 4.5, 100), ("B", "laptop", "mc", 1100.0, 4.6, 200),
-                ("C", "desktop", "amazon", 900.0, 4.3, 150), ("D", "desktop", "mc", 950.0, 4.4, 100),
-                ("E", "tablet", "amazon", 500.0, 4.0, 1), ("F", "tablet", "mc", 550.0, 4.0, 2),
-                ("G", "phone", "amazon", 600.0, 4.0, 3)]
+# Written for this test: two shops share mugs and bowls, three share trays, and only one has forks.
+COMPARE_ROWS = [("Red mug", "mug", "bidlane", 7.5, 3.9, 12), ("Blue mug", "mug", "marketa", 8.25, 4.8, 40),
+                ("Tin mug", "mug", "marketa", 3.75, 2.2, 8), ("Bowl", "bowl", "marketa", 15.0, 4.0, 9),
+                ("Salad bowl", "bowl", "nestegg", 21.0, 5.0, 2), ("Fork", "fork", "nestegg", 1.1, 3.0, 70),
+                ("Tray", "tray", "bidlane", 11.0, 3.0, 1), ("Oak tray", "tray", "marketa", 33.0, 4.4, 5),
+                ("Tea tray", "tray", "nestegg", 18.0, 4.1, 6)]
 
 
 def test_compare_sources_shape(spark):
-    out = compare.compare_sources(spark.createDataFrame(COMPARE_ROWS, COMPARE_DDL))
-    rows = out.collect()
-    assert len(rows) == 6 and len(out.columns) == 15 and "phone" not in {r.category for r in rows}
-    three = [("a", "cat1", "a", 1.0, 1.0, 1), ("b", "cat1", "b", 1.0, 1.0, 1), ("c", "cat1", "c", 1.0, 1.0, 1),
-             ("d", "cat2", "a", 1.0, 1.0, 1), ("e", "cat2", "b", 1.0, 1.0, 1)]
-    got = compare.compare_sources(spark.createDataFrame(three, COMPARE_DDL), min_sources=3).collect()
-    assert {r.category for r in got} == {"cat1"}
+    listings = spark.createDataFrame(COMPARE_ROWS, COMPARE_DDL)
+    out = compare.compare_sources(listings)
+    assert len(out.columns) == 15
+    assert sorted((r.category, r.source) for r in out.collect()) == [
+        ("bowl", "marketa"), ("bowl", "nestegg"), ("mug", "bidlane"), ("mug", "marketa"),
+        ("tray", "bidlane"), ("tray", "marketa"), ("tray", "nestegg")]
+    assert {r.category for r in compare.compare_sources(listings, min_sources=3).collect()} == {"tray"}
+
+
+def test_every_scope_has_both_trends(spark):
+    rows = [("a", None, "lonely", 2.0, 1.0, 1), ("b", "mug", "marketa", 4.0, 3.0, 5), ("c", "mug", "marketa", 8.0, 1.0, 2)]
+    trends = {(r.source, r.trend_type): json.loads(r.trend_json)
+              for r in reports.store_trends(spark.createDataFrame(rows, COMPARE_DDL), "run").collect()}
+    assert set(trends) == {(s, t) for s in ("lonely", "marketa", "all") for t in ("price_trend", "review_trend")}
+    assert trends["lonely", "price_trend"] == []
+    assert trends["all", "price_trend"] == [{"category": "mug", "source": "marketa", "value": 6.0}]
+
+
+def test_repeated_run_replaces_its_rows(spark, tmp_path):
+    for run, count in (("one", 3), ("two", 2), ("one", 1)):
+        rows = spark.range(count).selectExpr(f"'{run}' AS run_id", "id")
+        sinks.write_table(rows, str(tmp_path / "results"), ["run_id"])
+    stored = spark.read.parquet(str(tmp_path / "results"))
+    assert {r.run_id: r["count"] for r in stored.groupBy("run_id").count().collect()} == {"one": 1, "two": 2}
+
+
+def _arrive(spark, folder, name, rows):
+    _records(spark, rows).coalesce(1).write.parquet(f"{folder}/{name}")
+
+
+def test_streams_with_own_checkpoints_share_a_table(spark, tmp_path):
+    raw = ListingTable(spark, f"{tmp_path}/raw")
+    for feed, rows in (("one", [_rec(1, "a"), _rec(2, "b")]), ("two", [_rec(3, "c"), _rec(4, "a")])):
+        _arrive(spark, f"{tmp_path}/{feed}", "f0", rows)
+        run_records_ingest(spark, f"{tmp_path}/{feed}/*", RECORD_SCHEMA, raw, f"{tmp_path}/checkpoint-{feed}", TS)
+    assert sorted(r.id for r in raw.read().collect()) == [1, 2, 3]
+    # A new checkpoint reads the first files again and adds only what is new.
+    _arrive(spark, f"{tmp_path}/one", "f1", [_rec(5, "d")])
+    run_records_ingest(spark, f"{tmp_path}/one/*", RECORD_SCHEMA, raw, f"{tmp_path}/checkpoint-new", TS)
+    assert sorted(r.id for r in raw.read().collect()) == [1, 2, 3, 5]
+
+
+def test_replayed_batch_is_written_again_alone(spark, tmp_path):
+    raw = ListingTable(spark, f"{tmp_path}/raw")
+    process = _process(raw, "feed", TS)
+    process(_records(spark, [_rec(1, "a")]), 0)
+    process(_records(spark, [_rec(2, "b"), _rec(3, "a")]), 1)
+    process(_records(spark, [_rec(2, "b"), _rec(3, "a")]), 1)
+    assert sorted(r.id for r in raw.read().collect()) == [1, 2]
 
 
 def test_histogram_counts_add_up_and_constant_column(spark):
