@@ -14,10 +14,11 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.functions import numeric as num
 from shoplens.functions import text as txt
-from shoplens.operators import cleaning, compare, distributions, features, filters, stats, storage
+from shoplens.operators import cleaning, compare, distributions, features, filters, history, stats, storage
 from shoplens.operators import pages as pages_ops
 from shoplens.operators.storage import ListingTable
 from shoplens.plans import crawl, ingest, reports
@@ -500,3 +501,38 @@ def store_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.dashboard_tables(_clean(spark, data_dir), new_run_dir(spark, "dashboard_tables"))
+
+
+# ---- history ---------------------------------------------------------------------------------
+
+def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    stored = [_raw(spark, data_dir), _clean(spark, data_dir)]
+    return history.price_history(_records(spark, data_dir), stored, DEFAULT_RUN_TS)
+
+
+def rescrape_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.rescrape_summary(_records(spark, data_dir), _raw(spark, data_dir), DEFAULT_RUN_TS)
+
+
+def weekly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.weekly_trends(_records(spark, data_dir), _raw(spark, data_dir), DEFAULT_RUN_TS)
+
+
+def refresh_clean_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean table brought up to date as a new snapshot and return it."""
+    path = f"{new_run_dir(spark, 'refresh_clean_store')}/products"
+    history.refresh_listings(_clean(spark, data_dir), _records(spark, data_dir), DEFAULT_RUN_TS).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    both = _pages(spark, data_dir).unionByName(read_table(spark, data_dir, "layout_pages"))
+    return pages_ops.parse_failures(both)
+
+
+def stamp_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean rows with the id of this run, under a name made from its time."""
+    name = f"products_clean_{reports.run_stamp(DEFAULT_RUN_TS)}"
+    path = f"{new_run_dir(spark, 'stamp_run')}/{name}"
+    _clean(spark, data_dir).withColumn("run_id", F.lit(reports.new_run_id())).write.parquet(path)
+    return spark.read.parquet(path).select("id", "run_id", F.lit(name).alias("output_name"))

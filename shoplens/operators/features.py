@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.operators.joins import broadcast_if_small
+from shoplens.session import cut_lineage
+
 FLAG_QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
 BAND_LABELS = ("Low", "Mid-Low", "Mid-High", "High")
 # Every quantile the features need: the five flag quantiles (which include the
@@ -113,10 +116,10 @@ def price_features_by_source(df: DataFrame, by: str = "source", price: str = "pr
     """Price features with thresholds computed within each ``by`` group.
 
     Rows whose group is NULL get no thresholds: false flags and a NULL band.
-    The thresholds have one row per group; the join carries no hint, so
-    adaptive execution broadcasts them only when their measured size is small.
+    The thresholds, one row per group, are computed first and broadcast if they
+    are few, so the listings stay where they are.
     """
-    thresholds = price_thresholds(df, by=by, price=price)
+    thresholds = broadcast_if_small(cut_lineage(price_thresholds(df, by=by, price=price)))
     joined = df.join(thresholds, on=by, how="left")
     return _apply_thresholds(joined, df.columns, price)
 

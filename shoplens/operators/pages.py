@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.extract import card_texts, parse_pages, registered_sources, type_cards
@@ -78,20 +78,23 @@ def source_limits(catalog: DataFrame) -> DataFrame:
     return catalog.groupBy("source").agg(F.max("max_pages").alias("max_pages"))
 
 
+def _with_entries(df: DataFrame, catalog: DataFrame, needle: Column) -> DataFrame:
+    """``df`` with ``_entries``, its shop's catalogue entries in order (position, ``needle``, category).
+
+    Only the catalogue, one row per shop, moves to join; ``df`` stays in place.
+    """
+    entry = F.struct("position", needle.alias("needle"), "category")
+    by_shop = catalog.groupBy(F.col("source").alias("_src")).agg(F.sort_array(F.collect_list(entry)).alias("_entries"))
+    return df.join(broadcast_if_small(by_shop), df["source"] == F.col("_src"), "left").drop("_src")
+
+
 def resolve_category(pages: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``resolved_category``: the page's category, else the category of the
     catalogue entry (same shop, smallest position) whose start URL prefixes the
-    page URL, else 'unknown'.  Only pages without a category take the join."""
-    missing = pages.filter(F.col("category").isNull()).select("page_id", "source", "url")
-    entries = broadcast_if_small(catalog.select(
-        F.col("source").alias("_src"), F.concat("base_url", "path").alias("_start"),
-        F.col("category").alias("_cat"), "position"))
-    matched = (missing.join(entries, (missing["source"] == entries["_src"]) &
-                            missing["url"].startswith(entries["_start"]), "inner")
-               .groupBy("page_id").agg(F.min_by("_cat", "position").alias("_inferred")))
-    out = pages.join(matched, "page_id", "left")
-    return out.withColumn("resolved_category",
-                          F.coalesce(F.col("category"), F.col("_inferred"), F.lit(UNKNOWN_CATEGORY))).drop("_inferred")
+    page URL, else 'unknown'."""
+    starts = F.filter("_entries", lambda e: F.col("url").startswith(e["needle"]))
+    category = F.coalesce(F.col("category"), F.get(starts, 0)["category"], F.lit(UNKNOWN_CATEGORY))
+    return _with_entries(pages, catalog, F.concat("base_url", "path")).withColumn("resolved_category", category).drop("_entries")
 
 
 # ---- extraction ----------------------------------------------------------------------
@@ -181,24 +184,54 @@ def pages_to_records(pages: DataFrame, catalog: DataFrame, checkpoint: bool = Tr
     ``report_path``, a per-page parse report (see ``parse_report``) is written
     there as Parquet.
     """
-    parsed = parsed_ok_pages(pages)
+    parsed = parsed_ok_pages(resolve_category(pages, catalog))
     if checkpoint:
         parsed = cut_lineage(parsed)
     if report_path:
         parse_report(parsed).write.mode("overwrite").parquet(report_path)
-    rows = type_cards(card_texts(parsed))
-    use = pages_until_empty(pages, catalog, rows).filter(F.col("used")).select("page_id", "category")
-    page_info = pages.select("page_id", "source", F.col("fetched_at").alias("scraped_at"))
-    return (rows.join(use, "page_id", "inner").join(page_info, "page_id", "inner")
-            .select("page_id", "card_pos", "source", "category", "title", "price", "rating", "review_count",
-                    "url", "img_url", F.col("scraped_at").cast("timestamp_ntz")))
+    rows = tagged_rows(parsed)
+    use = pages_until_empty(pages, catalog, rows).filter(F.col("used")).select("page_id")
+    return rows.join(use, "page_id", "left_semi")
+
+
+def tagged_rows(parsed: DataFrame) -> DataFrame:
+    """Listing rows of parsed pages with the shop, category and time of their page.
+
+    ``parsed`` carries its pages' columns, ``resolved_category`` among them, so
+    nothing is joined back.
+    """
+    rows = type_cards(card_texts(parsed), keep_columns=["source", "resolved_category", "fetched_at"])
+    return rows.select(
+        "page_id", "card_pos", "source", F.col("resolved_category").alias("category"), "title", "price", "rating",
+        "review_count", "url", "img_url", F.col("fetched_at").cast("timestamp_ntz").alias("scraped_at"))
+
+
+def failed_shops(parsed: DataFrame) -> DataFrame:
+    """Shops with pages that raised an error when parsed: how many, and one of the errors."""
+    return (parsed.filter(F.col("parse_error").isNotNull())
+            .groupBy("shop").agg(F.count(F.lit(1)).alias("failed_pages"), F.min("parse_error").alias("example_error")))
 
 
 def parse_failures(pages: DataFrame) -> DataFrame:
-    """Pages whose parsing failed, per shop: the report that goes with extraction."""
-    return (parsed_ok_pages(pages).filter(F.col("parse_error").isNotNull())
-            .groupBy("shop").agg(F.count(F.lit(1)).alias("failed_pages"),
-                                 F.first("parse_error").alias("example_error")))
+    """Per shop, how many usable pages gave no cards, no titled listings or no prices.
+
+    Tells when a shop changed its layout.  A page that says it has no results
+    is none of these.  Repeated pages each count.
+    """
+    said_empty = F.coalesce(F.col("html").contains("No results found"), F.lit(False))
+    parsed = cut_lineage(parsed_ok_pages(pages.withColumn("said_empty", said_empty)))
+    titled = F.coalesce(F.col("title") != "", F.lit(False))
+    rows = type_cards(card_texts(parsed)).groupBy("page_id").agg(
+        F.count_if(titled).alias("titled"), F.count_if(titled & F.col("price").isNotNull()).alias("priced"))
+    error = (F.when(F.size("cards") == 0, F.when(~F.col("said_empty"), "no cards"))
+             .when(F.coalesce("titled", F.lit(0)) == 0, "no listings").when(F.col("priced") == 0, "no prices"))
+    judged = parsed.join(rows, "page_id", "left").select("source", "page_id", error.alias("error"))
+    failed = F.when(F.col("error").isNotNull(), F.struct("page_id", "error"))
+    counts = judged.groupBy("source").agg(
+        F.count(F.lit(1)).alias("pages"), F.count("error").alias("failed_pages"), F.min(failed).alias("first"))
+    return counts.select(
+        "source", "pages", "failed_pages", F.col("first.page_id").alias("example_page_id"),
+        F.col("first.error").alias("example_error"))
 
 
 def union_sources(pages: DataFrame, catalog: DataFrame, failures_path: str | None = None) -> DataFrame:
@@ -206,16 +239,13 @@ def union_sources(pages: DataFrame, catalog: DataFrame, failures_path: str | Non
 
     A shop whose pages fail to parse contributes no rows for them and does not
     stop the others; with ``failures_path`` the shops with failed pages are
-    written there (see ``parse_failures``).
+    written there (see ``failed_shops``).
     """
+    parsed = parsed_ok_pages(resolve_category(pages, catalog))
     if failures_path:
-        parse_failures(pages).write.mode("overwrite").parquet(failures_path)
-    rows = extract_cards(pages)
-    tagged = tag_listings(rows, pages, catalog)
-    stamp = pages.select("page_id", F.col("fetched_at").cast("timestamp_ntz").alias("scraped_at"))
-    return tagged.join(stamp, "page_id").select(
-        "page_id", "card_pos", "source", "category", "title", "price", "rating", "review_count", "url", "img_url",
-        "scraped_at")
+        parsed = cut_lineage(parsed)
+        failed_shops(parsed).write.mode("overwrite").parquet(failures_path)
+    return tagged_rows(parsed)
 
 
 def harvest_counts(records: DataFrame, pages: DataFrame) -> DataFrame:
@@ -230,15 +260,9 @@ def infer_category(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """Fill a NULL or empty category from the first catalogue entry (smallest
     position, same source) whose search path occurs in the URL; else NULL."""
     needs = F.col("category").isNull() | (F.col("category") == "")
-    missing = records.filter(needs & F.col("url").isNotNull()).select("id", "source", "url")
-    entries = broadcast_if_small(catalog.select(F.col("source").alias("_src"), F.col("path").alias("_path"),
-                                                F.col("category").alias("_cat"), "position"))
-    matched = (missing.join(entries, (missing["source"] == entries["_src"]) &
-                            missing["url"].contains(entries["_path"]), "inner")
-               .groupBy("id").agg(F.min_by("_cat", "position").alias("_inferred")))
-    out = records.join(matched, "id", "left")
-    return out.select("id", "source", "url",
-                      F.when(needs, F.col("_inferred")).otherwise(F.col("category")).alias("category"))
+    within = F.filter("_entries", lambda e: F.col("url").contains(e["needle"]))
+    category = F.when(needs, F.get(within, 0)["category"]).otherwise(F.col("category"))
+    return _with_entries(records, catalog, F.col("path")).select("id", "source", "url", category.alias("category"))
 
 
 def crawl_reach(pages: DataFrame, catalog: DataFrame, links: DataFrame | None = None) -> DataFrame:

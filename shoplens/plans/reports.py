@@ -11,6 +11,7 @@ aggregated results; each is folded into a JSON array per scope with
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -27,6 +28,11 @@ SECTIONS = ("summary", "nulls", "uniques", "by_source", "by_category", "trends")
 RUN_STAMP_FORMAT = "yyyy-MM-dd_HH-mm-ss"
 
 
+def new_run_id() -> str:
+    """A random id that tells one run from all others."""
+    return str(uuid.uuid4())
+
+
 def run_stamp(run_ts: datetime) -> str:
     """Output name suffix of a run, e.g. '2026-09-01_00-00-00'."""
     return run_ts.strftime("%Y-%m-%d_%H-%M-%S")

@@ -127,6 +127,14 @@ def test_tagging_and_use(spark):
     assert used[5] == (0, True)
 
 
+def test_layout_changes_are_noticed(spark):
+    html = {11: "<p>nothing known</p>", 12: "No results found.", 13: '<li class="s-item"><b class="s-item__name">Renamed</b></li>',
+            14: '<li class="s-item"><b class="s-item__title">Pan</b></li>', 15: BIDLANE}
+    rows = [(i, 1, "bidlane", "x", "https://b.example/", 1, 200, TS, h) for i, h in html.items()]
+    found = pages.parse_failures(spark.createDataFrame(rows, PAGE_DDL)).collect()
+    assert [tuple(r) for r in found] == [("bidlane", 5, 3, 11, "no cards")]
+
+
 def test_parse_errors_are_reported_not_raised(spark):
     extract.register_layout("brokenshop", extract.Layout(cards=("li::before",), fields={}))
     extract.register_typing("brokenshop", extract.type_bidlane)

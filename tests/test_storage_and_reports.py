@@ -3,7 +3,7 @@ import os
 import tempfile
 from datetime import datetime
 
-from shoplens.operators import compare, distributions, storage
+from shoplens.operators import compare, distributions, history, storage
 from shoplens.operators.storage import ListingTable
 from shoplens.plans import ingest, reports
 from shoplens.schema import LISTING_SCHEMA, RECORD_SCHEMA
@@ -90,6 +90,20 @@ def test_repeated_run_replaces_its_rows(spark, tmp_path):
     assert {r.run_id: r["count"] for r in stored.groupBy("run_id").count().collect()} == {"one": 1, "two": 2}
 
 
+def test_refreshing_takes_newer_values_once(spark):
+    stored = spark.createDataFrame([(1, "s", "c", "Pan", 5.0, 4.0, 2, "p", None, datetime(2026, 3, 2)),
+                                    (2, "s", "c", "Pot", 9.0, 4.0, 2, "q", None, datetime(2026, 3, 9))], LISTING_SCHEMA)
+    records = _records(spark, [
+        (7, "S", "C", "Pan again", "4", "3", "8", "p", None, datetime(2026, 3, 5)),
+        (8, "S", "C", "Pan late", "6", "3", "8", "p", None, datetime(2026, 3, 1)),
+        (9, "S", "C", "Pot late", "1", "3", "8", "q", None, datetime(2026, 3, 3)),
+        (10, "S", "C", "Lid", "2", "3", "8", "r", None, None)])
+    once = history.refresh_listings(stored, records, TS)
+    assert sorted((r.id, r.title, r.price) for r in once.collect()) == [(1, "Pan", 4.0), (2, "Pot", 9.0), (10, "Lid", 2.0)]
+    twice = history.refresh_listings(once, records, TS)
+    assert twice.exceptAll(once).count() == 0 and once.exceptAll(twice).count() == 0
+
+
 def _arrive(spark, folder, name, rows):
     _records(spark, rows).coalesce(1).write.parquet(f"{folder}/{name}")
 
