@@ -33,7 +33,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 AGREED_BELOW = "԰"
 # A space inside longer white space can't be used to cut a text beforehand.
 TIED_SPACE = regex.compile(r"\s \s|\s $")
-KEPT_WORDS = 300_000
+KEPT_WORDS = 200_000
 KEPT_LENGTH = 64
 
 
@@ -119,7 +119,7 @@ class BytePairEncoder(WordwiseEncoder):
             for s in spelled
         ]
         self._ids = [ids[s] for s in spelled]
-        self._neighbours: dict[tuple[int, int], bool] = {}
+        self._neighbours: dict[int, bool] = {}
         self._words = _Memo(self._encode_word)
 
         added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
@@ -138,10 +138,10 @@ class BytePairEncoder(WordwiseEncoder):
         return True
 
     def _may_follow(self, a: int, b: int) -> bool:
-        pair = (a, b)
+        pair = a << 32 | b
         known = self._neighbours.get(pair)
         if known is None:
-            known = self._neighbours[pair] = pair not in self._merged and self._seam_holds(a, b)
+            known = self._neighbours[pair] = (a, b) not in self._merged and self._seam_holds(a, b)
         return known
 
     def _encode_word(self, word: str) -> bytes:

@@ -14,6 +14,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from shoplens.session import ship_package
 
 
+# Rows that a task works on at once.
+STEP_ROWS = 500
+
+
 def add_columns(
     df: DataFrame, make: Callable[[pa.RecordBatch], Sequence], outputs: str, keep: Sequence[str] | None = None
 ) -> DataFrame:
@@ -30,7 +34,7 @@ def add_columns(
     types = to_arrow_schema(made).types
 
     def run(batches):
-        for batch in batches:
+        for batch in (whole.slice(first, STEP_ROWS) for whole in batches for first in range(0, len(whole), STEP_ROWS)):
             values = make(batch)
             arrays = [batch.column(c) for c in kept]
             arrays += [v if isinstance(v, pa.Array) else pa.array(v, type=t) for v, t in zip(values, types, strict=True)]
