@@ -2,9 +2,14 @@
 
 Two lines match if the Jaccard similarity of their word sets reaches a bound.
 The join is exact.  Words are ordered from rare to frequent; two similar lines
-must share a word among the first few of each, so only those are joined.  Set
+must share a word among the first few of each, so only those are compared.  Set
 sizes, the shared word's places and a short signature rule out most pairs
 before the words themselves are compared.
+
+A line goes as soon as one earlier match is known, so the pairs within a large
+group of similar lines are never listed.  First, a semi-join keeps the lines
+that may match any other.  Each of them is then compared with one likely
+partner at a time, and only lines still without a match meet all the rest.
 """
 
 from __future__ import annotations
@@ -13,30 +18,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.rows import row_key, table
+from shoplens.session import new_run_dir
 
 SIMILARITY = 0.8
 BUCKETS = 2**14
+LEADER_ROUNDS = 2
+PARTS = 4
+LINE = ["h1", "h2"]
 
 
 def _words(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), r"\s+"), "")
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line that has a word."""
-    rows = docs.select("doc_id", row_key("doc_id", "text").alias("key"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    return rows.where(F.col("line").rlike(r"\S"))
-
-
-def distinct_lines(docs: DataFrame) -> DataFrame:
-    """Each different line once, without regard to case: two hashes and where it stands ``first``.
+def distinct_lines(docs: DataFrame, *details: str) -> DataFrame:
+    """Each different line with a word once, without regard to case: two hashes and where it stands ``first``.
 
-    Documents come in order of ``doc_id``, those without one last.
+    Documents come in order of ``doc_id``, those without one last.  ``details``
+    may name ``line``, to have the text too.
     """
+    rows = docs.select("doc_id", row_key("doc_id", "text").alias("key"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
     text = F.lower("line")
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "place", "line")
-    keyed = _lines(docs).select(F.xxhash64(text).alias("h1"), F.xxhash64(F.lit(1), text).alias("h2"), place.alias("where"))
-    return keyed.groupBy("h1", "h2").agg(F.min("where").alias("first"))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "place", *details)
+    keyed = rows.where(F.col("line").rlike(r"\S")).select(F.xxhash64(text).alias("h1"), F.xxhash64(F.lit(1), text).alias("h2"), place.alias("where"))
+    return keyed.groupBy(*LINE).agg(F.min("where").alias("first"))
 
 
 def word_ranks(docs: DataFrame, buckets: int = BUCKETS) -> Column:
@@ -68,46 +73,105 @@ def _overlap_needed(a: Column, b: Column, similarity: float) -> Column:
     return F.ceil((a + b) * similarity / (1 + similarity) - 1e-9)
 
 
-def similar_pairs(distinct: DataFrame, ranks: Column, similarity: float = SIMILARITY, buckets: int = BUCKETS) -> DataFrame:
-    """Pairs of line keys (``a1``, ``a2``), (``b1``, ``b2``) that may be similar, from ``distinct`` (``h1``, ``h2``, ``first``)."""
-    numbered = distinct.select("h1", "h2", _ordered_words(F.col("first.line"), ranks, buckets).alias("words"))
-    signature = F.aggregate(
-        "words", F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), (word % 64).cast("int")))
-    )
-    sized = numbered.select("h1", "h2", "words", F.size("words").cast("long").alias("n"), signature.alias("bits"))
+def _signature(words: Column, part: int, parts: int) -> Column:
+    """64 of ``parts`` * 64 bits: for each bit, whether an odd number of the words falls to it.
+
+    Two lines differ in at most as many bits as there are words in only one of them.
+    """
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+
+    def flip(bits: Column, word: Column) -> Column:
+        bit = F.call_function("shiftleft", one, (word % 64).cast("int"))
+        if parts > 1:
+            bit = F.when(F.shiftright(word, 6) % parts == part, bit).otherwise(none)
+        return bits.bitwiseXOR(bit)
+
+    return F.aggregate(words, none, flip)
+
+
+def prefix_words(lines: DataFrame, ranks: Column, similarity: float, *carried: str, parts: int = 1) -> DataFrame:
+    """The rare words by which each line is found, with the line's size ``n``, the word's place in it and a signature.
+
+    ``lines`` has ``h1``, ``h2``, ``first`` with the text, and the columns to be ``carried`` along.
+    """
+    numbered = lines.select(*LINE, *carried, _ordered_words(F.col("first.line"), ranks, BUCKETS).alias("words"))
+    bits = [_signature(F.col("words"), part, parts).alias(f"bits{part}") for part in range(parts)]
+    sized = numbered.select("*", F.size("words").alias("n"), *bits)
     prefix = (F.col("n") - F.ceil(F.col("n") * similarity - 1e-9) + 1).cast("int")
-    entries = sized.select("h1", "h2", "n", "bits", F.posexplode(F.slice("words", F.lit(1), prefix)).alias("at", "word"))
-    entries = entries.select("word", "h1", "h2", "bits", (F.col("n") * 2**32 + F.col("at")).alias("size_at"))
-    a, b = entries.alias("a"), entries.alias("b")
-    n_a, n_b = F.expr("a.size_at div 4294967296"), F.expr("b.size_at div 4294967296")
-    left_a, left_b = n_a - F.expr("a.size_at % 4294967296"), n_b - F.expr("b.size_at % 4294967296")
+    kept = [*LINE, *carried, "n", *(f"bits{part}" for part in range(parts))]
+    return sized.select(*kept, F.posexplode(F.slice("words", F.lit(1), prefix)).alias("at", "word"))
+
+
+def _distance(parts: int) -> Column:
+    return sum((F.bit_count(F.col(f"a.bits{i}").bitwiseXOR(F.col(f"b.bits{i}"))) for i in range(1, parts)), F.bit_count(F.col("a.bits0").bitwiseXOR(F.col("b.bits0"))))
+
+
+def _may_match(similarity: float, parts: int = 1) -> Column:
+    """Whether entries ``a`` and ``b`` of one word can belong to similar lines; the cheapest test comes first."""
+    n_a, n_b = F.col("a.n"), F.col("b.n")
+    left_a, left_b = n_a - F.col("a.at"), n_b - F.col("b.at")
     needed = _overlap_needed(n_a, n_b, similarity)
-    return a.join(
-        b,
+    return (
         (F.col("a.word") == F.col("b.word"))
-        & (F.struct("a.h1", "a.h2") < F.struct("b.h1", "b.h2"))
-        & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= n_a + n_b - 2 * needed)
+        & (_distance(1) <= n_a * ((1 - similarity) / similarity) + 1e-9)
+        & (_distance(parts) <= n_a + n_b - 2 * needed)
         & (F.least(n_a, n_b) >= needed)
-        & (F.least(left_a, left_b) >= needed - F.least(n_a - left_a, n_b - left_b)),
-    ).select(F.col("a.h1").alias("a1"), F.col("a.h2").alias("a2"), F.col("b.h1").alias("b1"), F.col("b.h2").alias("b2"))
-
+        & (F.least(left_a, left_b) >= needed - F.least("a.at", "b.at"))
+    )
 
-def kept_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The lines that stay (``key`` of the row, ``place``, ``line``): those without an earlier match.
 
-    A line goes if any earlier line is similar, even one that goes itself.
-    """
-    distinct = distinct_lines(docs)
-    pairs = similar_pairs(distinct, word_ranks(docs), similarity).distinct()
-    a = distinct.select(F.col("h1").alias("a1"), F.col("h2").alias("a2"), F.col("first").alias("first_a"))
-    b = distinct.select(F.col("h1").alias("b1"), F.col("h2").alias("b2"), F.col("first").alias("first_b"))
-    both = pairs.join(a, ["a1", "a2"]).join(b, ["b1", "b2"])
-    words_a, words_b = F.array_distinct(_words(F.col("first_a.line"))), F.array_distinct(_words(F.col("first_b.line")))
-    common = F.size(F.array_intersect(words_a, words_b))
-    similar = both.where(common >= _overlap_needed(F.size(words_a), F.size(words_b), similarity))
-    b_later = F.col("first_a") < F.col("first_b")
-    later = similar.select(F.when(b_later, F.col("b1")).otherwise(F.col("a1")).alias("h1"), F.when(b_later, F.col("b2")).otherwise(F.col("a2")).alias("h2"))
-    return distinct.join(later, ["h1", "h2"], "left_anti").select("first.key", "first.place", "first.line")
+def lines_with_partners(docs: DataFrame, ranks: Column, similarity: float) -> DataFrame:
+    """The different lines that may be similar to another one, by everything but the words themselves."""
+    distinct = distinct_lines(docs, "line")
+    entries = prefix_words(distinct, ranks, similarity)
+    other = (F.col("a.h1") != F.col("b.h1")) | (F.col("a.h2") != F.col("b.h2"))
+    found = entries.alias("a").join(entries.alias("b"), _may_match(similarity) & other, "left_semi").select(*LINE).distinct()
+    # Not a semi-join: that would move below the grouping of equal lines and meet every copy.
+    return distinct.join(found, LINE)
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The lines ``h1``, ``h2`` of ``pairs`` that are similar to their partner ``b1``, ``b2``."""
+    partners = lines.select(F.col("h1").alias("b1"), F.col("h2").alias("b2"), F.col("first.line").alias("partner"))
+    both = pairs.join(lines.select(*LINE, F.col("first.line").alias("line")), LINE).join(partners, ["b1", "b2"])
+    a, b = F.array_distinct(_words(F.col("line"))), F.array_distinct(_words(F.col("partner")))
+    similar = F.size(F.array_intersect(a, b)) >= _overlap_needed(F.size(a), F.size(b), similarity)
+    return both.where(similar).select(*LINE).distinct()
+
+
+def later_matches(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``h1``, ``h2`` of each different line that is similar to an earlier, different one, even one that goes itself."""
+    spark, ranks = docs.sparkSession, word_ranks(docs)
+    folder = new_run_dir(spark, "similar-lines")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    lines = stored(lines_with_partners(docs, ranks, similarity), "lines")
+    place = F.col("first").dropFields("line").alias("place")
+    entries = stored(prefix_words(lines.select("*", place), ranks, similarity, "place", parts=PARTS), "words")
+    earlier = F.col("b.place") < F.col("a.place")
+    partner = [F.col("b.h1").alias("b1"), F.col("b.h2").alias("b2")]
+    open_entries, matched = entries, None
+    for n in range(LEADER_ROUNDS):
+        # The first round takes each word's earliest line, later ones any other.
+        order = F.struct("place") if n == 0 else F.struct(F.xxhash64(F.lit(n), *LINE))
+        leaders = entries.groupBy("word").agg(F.min(F.struct(order.alias("order"), *(c for c in entries.columns if c != "word"))).alias("b"))
+        likely = open_entries.alias("a").join(leaders.select("word", "b.*").alias("b"), _may_match(similarity, PARTS) & earlier)
+        best = likely.groupBy("a.h1", "a.h2").agg(F.min(F.struct(_distance(PARTS).alias("distance"), *partner)).alias("b"))
+        found = stored(_verified(best.select(*LINE, "b.b1", "b.b2"), lines, similarity), f"round-{n}")
+        matched = found if matched is None else matched.union(found)
+        open_entries = entries.join(matched, LINE, "left_anti")
+    rest = open_entries.alias("a").join(entries.alias("b"), _may_match(similarity, PARTS) & earlier).select("a.h1", "a.h2", *partner).distinct()
+    return matched.union(stored(_verified(rest, lines, similarity), "rest"))
+
+
+def kept_places(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Per document (``key`` of its row) the places, from 0, of the lines with words that have no earlier match."""
+    later = later_matches(docs, similarity).withColumn("later", F.lit(True))
+    kept = distinct_lines(docs).join(later, LINE, "left").where(F.col("later").isNull())
+    return kept.groupBy("first.key").agg(F.sort_array(F.collect_list("first.place")).alias("kept_places"))
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -118,19 +182,20 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Data
     keep the same lines.  Other columns aren't touched.
     """
     rows = docs.select(F.struct("*").alias("row"), row_key("doc_id", "text").alias("key"))
-    blank = docs.select(row_key("doc_id", "text").alias("key"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    lines = kept_lines(docs, similarity).union(blank.where(~F.col("line").rlike(r"\S")).distinct())
-    texts = lines.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("place", "line"))).alias("lines"))
-    text = F.when(F.col("row.text").isNotNull(), F.coalesce(F.array_join("lines.line", "\n"), F.lit("")))
+    split = F.transform(F.split("row.text", "\n"), lambda line, place: F.struct(place.alias("place"), line.alias("line")))
+    blank = F.transform(F.filter(split, lambda x: ~x["line"].rlike(r"\S")), lambda x: x["place"])
+    places = F.sort_array(F.concat(blank, F.coalesce("kept_places", F.array().cast("array<int>"))))
+    # One element that holds both arrays, so that the text is split once and not for each line.
+    whole = F.array(F.struct(F.split("row.text", "\n").alias("lines"), places.alias("places")))
+    text = F.transform(whole, lambda x: F.array_join(F.transform(x["places"], lambda place: x["lines"][place]), "\n"))[0]
     columns = [text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
-    return rows.join(texts, "key", "left").select(*columns)
+    return rows.join(kept_places(docs, similarity), "key", "left").select(*columns)
 
 
 def find_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document of a data folder: how many lines have words, and the places (from 0) of those that stay."""
     docs = table(spark, data_dir, "documents")
-    kept = kept_lines(docs).groupBy("key").agg(F.sort_array(F.collect_list("place")).alias("kept_places"))
     with_words = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike(r"\S")))
     rows = docs.select("doc_id", row_key("doc_id", "text").alias("key"), with_words.alias("n_lines"))
     none = F.array().cast("array<int>")
-    return rows.join(kept, "key", "left").select("doc_id", "n_lines", F.coalesce("kept_places", none).alias("kept_places"))
+    return rows.join(kept_places(docs), "key", "left").select("doc_id", "n_lines", F.coalesce("kept_places", none).alias("kept_places"))
