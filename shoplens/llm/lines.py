@@ -23,7 +23,8 @@ from shoplens.session import new_run_dir
 SIMILARITY = 0.8
 BUCKETS = 2**14
 LEADER_ROUNDS = 2
-PARTS = 4
+# Signature parts of 64 bits: few for all lines, more for those that may have a match.
+FIRST_PARTS, PARTS = 2, 4
 LINE = ["h1", "h2"]
 
 
@@ -89,7 +90,7 @@ def _signature(words: Column, part: int, parts: int) -> Column:
     return F.aggregate(words, none, flip)
 
 
-def prefix_words(lines: DataFrame, ranks: Column, similarity: float, *carried: str, parts: int = 1) -> DataFrame:
+def prefix_words(lines: DataFrame, ranks: Column, similarity: float, *carried: str, parts: int) -> DataFrame:
     """The rare words by which each line is found, with the line's size ``n``, the word's place in it and a signature.
 
     ``lines`` has ``h1``, ``h2``, ``first`` with the text, and the columns to be ``carried`` along.
@@ -106,7 +107,7 @@ def _distance(parts: int) -> Column:
     return sum((F.bit_count(F.col(f"a.bits{i}").bitwiseXOR(F.col(f"b.bits{i}"))) for i in range(1, parts)), F.bit_count(F.col("a.bits0").bitwiseXOR(F.col("b.bits0"))))
 
 
-def _may_match(similarity: float, parts: int = 1) -> Column:
+def _may_match(similarity: float, parts: int) -> Column:
     """Whether entries ``a`` and ``b`` of one word can belong to similar lines; the cheapest test comes first."""
     n_a, n_b = F.col("a.n"), F.col("b.n")
     left_a, left_b = n_a - F.col("a.at"), n_b - F.col("b.at")
@@ -123,9 +124,9 @@ def _may_match(similarity: float, parts: int = 1) -> Column:
 def lines_with_partners(docs: DataFrame, ranks: Column, similarity: float) -> DataFrame:
     """The different lines that may be similar to another one, by everything but the words themselves."""
     distinct = distinct_lines(docs, "line")
-    entries = prefix_words(distinct, ranks, similarity)
+    entries = prefix_words(distinct, ranks, similarity, parts=FIRST_PARTS)
     other = (F.col("a.h1") != F.col("b.h1")) | (F.col("a.h2") != F.col("b.h2"))
-    found = entries.alias("a").join(entries.alias("b"), _may_match(similarity) & other, "left_semi").select(*LINE).distinct()
+    found = entries.alias("a").join(entries.alias("b"), _may_match(similarity, FIRST_PARTS) & other, "left_semi").select(*LINE).distinct()
     # Not a semi-join: that would move below the grouping of equal lines and meet every copy.
     return distinct.join(found, LINE)
 
