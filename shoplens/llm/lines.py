@@ -28,34 +28,38 @@ FIRST_PARTS, PARTS = 2, 4
 LINE = ["h1", "h2"]
 
 
-def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), r"\s+"), "")
+def _words(lowered: Column) -> Column:
+    return F.array_remove(F.split(lowered, r"\s+"), "")
 
 
 def distinct_lines(docs: DataFrame, *details: str) -> DataFrame:
     """Each different line with a word once, without regard to case: two hashes and where it stands ``first``.
 
     Documents come in order of ``doc_id``, those without one last.  ``details``
-    may name ``line``, to have the text too.
+    may name ``line``, to have the text too, in lower case.
     """
-    rows = docs.select("doc_id", row_key("doc_id", "text").alias("key"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    text = F.lower("line")
+    split = F.posexplode(F.split(F.lower("text"), "\n")).alias("place", "line")
+    rows = docs.select("doc_id", row_key("doc_id", "text").alias("key"), split)
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "place", *details)
-    keyed = rows.where(F.col("line").rlike(r"\S")).select(F.xxhash64(text).alias("h1"), F.xxhash64(F.lit(1), text).alias("h2"), place.alias("where"))
+    keyed = rows.where(F.col("line").rlike(r"\S")).select(F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"), place.alias("where"))
     return keyed.groupBy(*LINE).agg(F.min("where").alias("first"))
 
 
+def _bucket(word_hash: Column, buckets: int) -> Column:
+    return word_hash.bitwiseAND(F.lit(buckets - 1)).cast("int")
+
+
 def word_ranks(docs: DataFrame, buckets: int = BUCKETS) -> Column:
     """A constant array: how frequent the words of each hash bucket are, on a logarithmic scale.
 
-    Its size is fixed.  Words that share a bucket share a rank, which affects
-    the speed of the join only.
+    Its size is fixed, a power of two.  Words that share a bucket share a rank,
+    which affects the speed of the join only.
     """
-    words = docs.select(F.explode(_words(F.coalesce("text", F.lit("")))).alias("word"))
-    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(buckets)).cast("int").alias("bucket")).count()
+    words = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
+    counts = words.groupBy(_bucket(F.xxhash64("word"), buckets).alias("bucket")).count()
     ranks = [0] * buckets
     for bucket, rank in counts.select("bucket", F.floor(F.log2("count") * 8)).toLocalIterator():
-        ranks[bucket] = rank
+        ranks[bucket] = rank << 48
     return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<long>")
 
 
@@ -64,8 +68,7 @@ def _ordered_words(line: Column, ranks: Column, buckets: int) -> Column:
     hashes = F.transform(_words(line), lambda word: F.xxhash64(word))
 
     def number(h: Column) -> Column:
-        rank = F.get(ranks, F.pmod(h, F.lit(buckets)).cast("int"))
-        return F.shiftleft(rank, 48).bitwiseOR(F.shiftrightunsigned(h, 16))
+        return F.get(ranks, _bucket(h, buckets)).bitwiseOR(F.shiftrightunsigned(h, 16))
 
     return F.sort_array(F.array_distinct(F.transform(hashes, number)))
 
@@ -75,16 +78,16 @@ def _overlap_needed(a: Column, b: Column, similarity: float) -> Column:
 
 
 def _signature(words: Column, part: int, parts: int) -> Column:
-    """64 of ``parts`` * 64 bits: for each bit, whether an odd number of the words falls to it.
+    """64 of ``parts`` * 64 bits (``parts`` a power of two): for each bit, whether an odd number of the words falls to it.
 
     Two lines differ in at most as many bits as there are words in only one of them.
     """
     one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
 
     def flip(bits: Column, word: Column) -> Column:
-        bit = F.call_function("shiftleft", one, (word % 64).cast("int"))
+        bit = F.call_function("shiftleft", one, word.bitwiseAND(F.lit(63)).cast("int"))
         if parts > 1:
-            bit = F.when(F.shiftright(word, 6) % parts == part, bit).otherwise(none)
+            bit = F.when(F.shiftright(word, 6).bitwiseAND(F.lit(parts - 1)) == part, bit).otherwise(none)
         return bits.bitwiseXOR(bit)
 
     return F.aggregate(words, none, flip)
