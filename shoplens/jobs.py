@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import numeric as num
 from shoplens.functions import text as txt
-from shoplens.operators import cleaning, compare, distributions, features, filters, history, stats, storage
+from shoplens.operators import alternatives, categories, cleaning, compare, distributions, features, filters, history, stats, storage
 from shoplens.operators import pages as pages_ops
 from shoplens.operators.storage import ListingTable
 from shoplens.plans import crawl, ingest, reports
@@ -518,6 +518,14 @@ def weekly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.weekly_trends(_records(spark, data_dir), _raw(spark, data_dir), DEFAULT_RUN_TS)
 
 
+def cheaper_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alternatives.cheaper_alternatives(_clean(spark, data_dir))
+
+
+def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return categories.predict_category(_clean(spark, data_dir))
+
+
 def refresh_clean_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean table brought up to date as a new snapshot and return it."""
     path = f"{new_run_dir(spark, 'refresh_clean_store')}/products"
