@@ -3,7 +3,8 @@
 A seed is a hash of some words of a short span; the others may differ.  Seeds
 of every document position are looked up among those of the benchmark.  Around
 each hit the two texts are laid side by side and compared word by word, so a
-passage is found even if some of its words were replaced.
+passage is found even if some of its words were replaced.  Benchmark texts too
+short for that are looked up as a whole.
 """
 
 from __future__ import annotations
@@ -27,17 +28,28 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def _seeds(texts: DataFrame, masks: tuple[str, ...]) -> DataFrame:
-    """``texts`` (with ``words``) once per position ``at`` and mask, with the hash ``seed``."""
-    span, n = len(masks[0]), len(masks)
-    last = (F.size("words") - span + 1) * n - 1
-    steps = texts.where(F.size("words") >= span).withColumn("step", F.explode(F.sequence(F.lit(0), last)))
+def _seeds(texts: DataFrame, masks: tuple[str, ...], lengths: list[int]) -> DataFrame:
+    """``texts`` (with ``words``) once per position ``at`` and mask, with the hash ``seed``.
+
+    ``lengths`` adds, for each of them, the hash of that many words in a row.
+    A seed that would reach beyond the text is NULL.
+    """
+    at = F.col("at")
+    hashes = [(len(m), F.xxhash64(F.lit(m), *[F.get("words", at + i) for i, c in enumerate(m) if c == "1"])) for m in masks]
+    hashes += [(size, _whole_seed(F.slice("words", at + 1, F.lit(size)))) for size in lengths]
+    n = len(hashes)
+    steps = texts.where(F.size("words") > 0).withColumn("step", F.explode(F.sequence(F.lit(0), F.size("words") * n - 1)))
     placed = steps.withColumn("at", F.expr(f"step div {n}").cast("int"))
-    hashes = [F.xxhash64(F.lit(m), *[F.get("words", F.col("at") + i) for i, c in enumerate(mask) if c == "1"]) for m, mask in enumerate(masks)]
-    seed = reduce(lambda rest, m: F.when(F.col("step") % n == m, hashes[m]).otherwise(rest), range(1, n), hashes[0])
+    seed = F.lit(None).cast("long")
+    for i, (span, made) in enumerate(hashes):
+        seed = F.when((F.col("step") % n == i) & (at + span <= F.size("words")), made).otherwise(seed)
     return placed.withColumn("seed", seed).drop("step")
 
 
+def _whole_seed(words: Column) -> Column:
+    return F.xxhash64(F.size(words), words)
+
+
 def _overlaps(window: int, matches: int) -> Column:
     """Whether some window of the aligned texts has enough equal words in place."""
     same = F.transform(
@@ -57,21 +69,25 @@ def benchmark_overlaps(
 
     ``key`` is the row key of ``doc_id`` and ``text``.  They share a passage if
     ``matches`` of ``window`` words agree in place (of the whole item, in
-    proportion, if it is shorter).  Items with fewer words than a mask are
-    never found.  The benchmark is broadcast in blocks of about
+    proportion, if it is shorter).  Items with fewer words than the longest
+    mask are found where a document has them word for word.  The benchmark is broadcast in blocks of about
     ``broadcast_seeds`` seeds; the documents are read once for each block and
     never shuffled.
     """
     items = benchmark.select("item_id", words_of(F.col("text")).alias("item_words")).distinct()
-    total = items.agg(F.sum(F.size("item_words"))).first()[0] or 0
+    size, span = F.size("item_words"), max(map(len, masks))
+    total, short = items.agg(F.sum(size), F.collect_set(F.when((size > 0) & (size < span), size))).first()
+    total = total or 0
     blocks = total * len(masks) // broadcast_seeds + 1
     read = docs.select(row_key("doc_id", "text").alias("key"), words_of(F.col("text")).alias("words"))
-    placed = _seeds(read, masks)
+    placed = _seeds(read, masks, sorted(short))
     found = []
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "item_words"), F.lit(blocks)) == block)
         part = part.withColumn("item", F.xxhash64("item_id", "item_words"))
-        seeds = _seeds(part.select("item", F.col("item_words").alias("words")), masks)
+        texts = part.select("item", F.col("item_words").alias("words"))
+        whole = texts.where(F.size("words") < span).select("*", F.lit(0).alias("at"), _whole_seed(F.col("words")).alias("seed"))
+        seeds = _seeds(texts.where(F.size("words") >= span), masks, []).union(whole)
         seeds = seeds.select("seed", "item", F.col("at").alias("item_at"), F.size("words").alias("item_size")).distinct()
         hits = placed.join(F.broadcast(seeds), "seed").withColumn("shift", F.col("at") - F.col("item_at"))
         around = F.slice("words", F.greatest("shift", F.lit(0)) + 1, F.col("item_size"))

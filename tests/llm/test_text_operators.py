@@ -118,6 +118,19 @@ def test_benchmark_passages_with_replaced_words(spark, documents):
     assert in_blocks.count() == 1
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    words = made_up_words(40, 10).split()
+    items = [(n, " ".join(words[:n])) for n in range(1, 10)]
+    # The n-th document has the first n words in a row, at its start, inside or at its end.
+    rows = [(n, " ".join(["before"] * (n % 3) + words[:n] + ["after"] * (n % 2))) for n in range(1, 10)]
+    rows.append((20, " ".join(words[4:0:-1])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([*items, (None, "")], "item_id long, text string")
+    found = {r.doc_id: r.item_ids for r in seeds.leaked_items(docs, benchmark).collect()}
+    assert all(set(range(1, n + 1)) <= set(found[n]) for n in range(1, 10))
+    assert all(max(found[n]) == n for n in range(1, 6)) and found[20] == []
+
+
 def test_packing_is_lossless(spark, documents):
     packed = packing.pack_documents(documents, rank_file(spark), length=64, block_tokens=500, padding=-1).collect()
     encoder = bpe.built(packing.RankEncoder, rank_file(spark))
