@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.rows import row_key, table
 
-# Which words of a span take part in its hash.
-MASKS = ("1101100111", "1110010111")
+# Which words of a span take part in its hash.  In any passage of 7 to 13 words
+# that counts as common, at least one of these meets no replaced word.
+MASKS = ("11111", "110111", "111011")
 WINDOW = 13
 MATCHES = 11
 BROADCAST_SEEDS = 500_000

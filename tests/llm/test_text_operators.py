@@ -118,6 +118,21 @@ def test_benchmark_passages_with_replaced_words(spark, documents):
     assert in_blocks.count() == 1
 
 
+def test_every_placement_of_replaced_words_is_found(spark):
+    rows, items = [], []
+    for size, replaced in [(7, 1), (8, 1), (9, 1), (10, 1), (11, 1), (12, 1), (13, 2)]:
+        words = [f"w{size}x{i}" for i in range(size)]
+        items.append((size, " ".join(words)))
+        for count in (replaced, replaced + 1):
+            for places in itertools.combinations(range(size), count):
+                text = " ".join("other" if i in places else w for i, w in enumerate(words))
+                rows.append((size, count == replaced, f"{text} {'-'.join(map(str, places))}"))
+    docs = spark.createDataFrame([(i, r[2]) for i, r in enumerate(rows)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {r.doc_id: r.item_ids for r in seeds.leaked_items(docs, benchmark).collect()}
+    assert found == {i: [size] if common else [] for i, (size, common, _) in enumerate(rows)}
+
+
 def test_short_benchmark_items_are_found_word_for_word(spark):
     words = made_up_words(40, 10).split()
     items = [(n, " ".join(words[:n])) for n in range(1, 10)]
