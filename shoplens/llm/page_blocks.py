@@ -7,9 +7,12 @@ import math
 import random
 import re
 import zlib
+from functools import lru_cache
 
 import numpy as np
 
+from shoplens.llm.page_wording import WORDING
+
 # Markup inside these belongs to the block around it; every other tag ends a block.
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
@@ -28,9 +31,10 @@ TOKENS = re.compile(
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+TEXT_WORDS = re.compile(r"[^\W\d_]+")
 
-PATH_SLOTS, WORD_SLOTS, FIGURES = 512, 24, 8
-WIDTH = PATH_SLOTS + WORD_SLOTS + FIGURES
+PATH_SLOTS, WORD_SLOTS, WORDINGS, FIGURES = 512, 2**20, 2, 8
+WIDTH = PATH_SLOTS + WORDINGS + FIGURES
 
 
 class Block:
@@ -105,17 +109,25 @@ def _path_slots(path: tuple[str, ...]) -> np.ndarray:
     return known
 
 
-def vectors(found: list[Block]) -> np.ndarray:
-    """One row per block: hashed path, hashed first words, and figures of its text."""
+def word_slots(text: str) -> list[int]:
+    """Hashes of all different words of a text."""
+    return [zlib.crc32(word.encode()) % WORD_SLOTS for word in set(TEXT_WORDS.findall(text.lower()))]
+
+
+def vectors(found: list[Block], scores: np.ndarray) -> np.ndarray:
+    """One row per block: hashed path, what its words speak for, and figures of its text.
+
+    ``scores`` has a number for each word slot, under 0 for words that are typical of other parts than articles.
+    """
     made = np.zeros((len(found), WIDTH), dtype=np.float32)
     by_path: dict[tuple[str, ...], list[int]] = {}
-    rows, slots, figures = [], [], []
+    figures = []
     for i, block in enumerate(found):
         by_path.setdefault(block.path, []).append(i)
         text = block.text
-        for word in text[:40].lower().split()[:4]:
-            rows.append(i)
-            slots.append(PATH_SLOTS + zlib.crc32(word.encode()) % WORD_SLOTS)
+        slots = word_slots(text)
+        score = float(scores[slots].sum())
+        made[i, PATH_SLOTS : PATH_SLOTS + WORDINGS] = math.tanh(score / 4), math.tanh(score / math.sqrt(len(slots) or 1))
         size, spaces = len(text), text.count(" ")
         figures.append((
             min(math.log1p(size) / 6, 1), block.linked / size, min(text.count(".") / (spaces + 1) * 4, 1),
@@ -123,7 +135,6 @@ def vectors(found: list[Block]) -> np.ndarray:
         ))
     for path, members in by_path.items():
         made[np.ix_(members, _path_slots(path))] = 1
-    made[rows, slots] = 0.1
     if found:
         made[:, -FIGURES:] = figures
     return made
@@ -145,16 +156,33 @@ OWN_TAG = {"menu": "nav", "head": "header", "foot": "footer", "side": "aside", "
 
 
 class ExamplePages:
-    """Pages of varied layout with random words, whose article text is known."""
+    """Pages of varied layout, whose article text is known.
+
+    Most are worded in one of several languages: prose in the article, typical
+    phrases in the other parts.  The rest has random words, like a language
+    that was never seen.
+    """
 
     def __init__(self, seed: int):
         self._random = random.Random(seed)
+        self._wording: dict[str, list[str]] | None = None
+        self._typical: list[str] = []
 
-    def _words(self, least: int, most: int) -> str:
+    def _words(self, least: int, most: int, kind: str = "") -> str:
+        """Prose, or typical phrases for a ``kind`` of part."""
         r = self._random
+        end = r.choice([".", ".", ".", "", "!", ":"])
+        if kind and self._wording:
+            phrases = r.sample(self._wording[kind], k=1 if most < 10 else r.randint(1, 4))
+            if kind == "comment" and most > 20:
+                phrases.insert(r.randint(0, 1), self._words(least, most))
+            return r.choice([". ", " ", " - "]).join(phrases) + end
         letters = "etaoinshrdlucmfw"
         words = ["".join(r.choices(letters, k=r.randint(2, 9))) for _ in range(r.randint(least, most))]
-        return " ".join(words).capitalize() + r.choice([".", ".", ".", "", "!", ":"])
+        if self._wording:
+            # Articles also have some words that are typical of other parts.
+            words = [r.choice(self._typical if r.random() < 0.06 else self._wording[""]) if r.random() < 0.7 else w for w in words]
+        return " ".join(words).capitalize() + end
 
     def _open(self, tag: str, names: list[str]) -> str:
         r = self._random
@@ -164,20 +192,21 @@ class ExamplePages:
         glue = r.choice(["-", "_", " "])
         return f'<{tag} {r.choice(["class", "class", "id"])}="{glue.join(chosen)}">'
 
-    def _text(self, long: bool) -> list[str]:
-        """Elements with text; ``long`` as in an article or comment."""
+    def _text(self, long: bool, kind: str = "") -> list[str]:
+        """Elements with text; ``long`` as in an article or comment, worded for a ``kind`` of part."""
         r = self._random
         made = []
+        paragraph = "<div>{}</div>" if r.random() < 0.25 else "<p>{}"
         for _ in range(r.randint(1, r.choice([4, 9, 9, 40]) if long else 3)):
-            kind = r.random()
-            if long and kind < 0.8:
-                made.append(f"<p>{self._words(1, r.choice([9, 70, 150]))}" + r.choice(["</p>", "</p>", "", "<br>"]))
-            elif kind < 0.88:
-                made.append(f"<h{(n := r.randint(1, 4))}>{self._words(2, 9)}</h{n}>")
-            elif kind < 0.94:
-                made.append("<ul>" + "".join(f"<li>{self._words(1, 14)}</li>" for _ in range(r.randint(1, 5))) + "</ul>")
+            shape = r.random()
+            if long and shape < 0.8:
+                made.append(paragraph.format(self._words(1, r.choice([9, 20, 70, 150]), kind)) + r.choice(["</p>", "</p>", "", "<br>"] if "p" in paragraph else [""]))
+            elif shape < 0.88:
+                made.append(f"<h{(n := r.randint(1, 4))}>{self._words(2, 9, kind)}</h{n}>")
+            elif shape < 0.94:
+                made.append("<ul>" + "".join(f"<li>{self._words(1, 14, kind)}</li>" for _ in range(r.randint(1, 5))) + "</ul>")
             else:
-                made.append(r.choice(["<div>{}</div>", "<blockquote>{}</blockquote>", "<p>{}</p>", "<td>{}</td>"]).format(self._words(2, 40)))
+                made.append(r.choice(["<div>{}</div>", "<blockquote>{}</blockquote>", "<p>{}</p>", "<td>{}</td>"]).format(self._words(2, 40, kind)))
         return made
 
     def _part(self, kind: str) -> str:
@@ -189,13 +218,16 @@ class ExamplePages:
         inside = []
         if kind == "menu" or kind == "side" and r.random() < 0.6:
             item = r.choice(["<li><a href='#'>{}</a></li>", "<a href='#'>{}</a> ", "<li>{}</li>"])
-            inside = [item.format(self._words(1, 6 if kind == "side" else 3).strip(".!:")) for _ in range(r.randint(2, 9))]
+            inside = [item.format(self._words(1, 6 if kind == "side" else 3, kind).strip(".!:")) for _ in range(r.randint(2, 9))]
         elif kind == "form":
-            inside = [f"<label>{self._words(1, 4)}</label><input name='a'>", f"<p>{self._words(3, 20)}</p>", f"<button>{self._words(1, 2)}</button>"]
+            inside = [f"<label>{self._words(1, 4, kind)}</label><input name='a'>", f"<p>{self._words(3, 20, kind)}</p>", f"<button>{self._words(1, 2, kind)}</button>"]
         elif kind == "comment":
-            inside = [self._open("div", PARTS[kind]) + f"<p>{self._words(4, 60)}</p></div>" for _ in range(r.randint(1, 6))]
+            inside = [self._open("div", PARTS[kind]) + f"<p>{self._words(4, 60, kind)}</p></div>" for _ in range(r.randint(1, 6))]
         else:
-            inside = self._text(long=r.random() < 0.3) if r.random() < 0.6 else [self._words(2, 40)]
+            inside = self._text(r.random() < 0.3, kind) if r.random() < 0.6 else [self._words(2, 40, kind)]
+        if self._wording and kind not in ("head", "side", "foot") and r.random() < 0.3:
+            # Only the wording tells what this is.
+            return r.choice(["<div>{}</div>", "<p>{}</p>", "<div><p>{}</p></div>"]).format(self._words(4, 40, kind))
         opened = self._open(tag, names)
         if names and "=" not in opened:
             opened = f'<{tag} class="{r.choice(names)}">'
@@ -204,9 +236,14 @@ class ExamplePages:
     def page(self) -> tuple[str, list[str]]:
         """A page, and the texts of its article's blocks."""
         r = self._random
+        self._wording = r.choice([None, *WORDING.values()])
+        self._typical = [w for phrases in (self._wording or {}).values() for phrase in phrases for w in phrase.split()]
         article = self._text(long=True)
         if r.random() < 0.8:
             article.insert(0, f"<h1>{self._words(2, 12)}</h1>")
+        for _ in range(r.choice([0, 0, 0, 1, 2])):
+            # Articles have lines about rights and licences, too.
+            article.insert(r.randint(1, len(article)), f"<p>{self._words(2, 9, 'foot')}</p>")
         own = [block.text for element in article for block in blocks(element)]
         for _ in range(r.choice([0, 0, 1, 2])):
             article.insert(r.randint(0, len(article)), self._part(r.choice(["advert", "side", "form", "notice", "menu"])))
@@ -221,3 +258,25 @@ class ExamplePages:
         after = [self._part(k) for k in ("comment", "side", "advert", "form", "menu", "notice", "foot") if r.random() < 0.45]
         r.shuffle(before)
         return "<html><body>" + "".join([*before, main, *after]) + "</body></html>", own
+
+
+@lru_cache(maxsize=2)
+def word_scores(examples: int = 1_200, seed: int = 1_000_003) -> np.ndarray:
+    """For each word slot, how much more rarely its words stand in articles than elsewhere (logarithm).
+
+    Rare words, and those that articles have about as often, count 0: so does
+    all prose of a language that was never seen.  The pages are others than
+    those that the network learns from.
+    """
+    source, counts = ExamplePages(seed), np.full((2, WORD_SLOTS), 4.0)
+    totals = [0, 0]
+    for _ in range(examples):
+        page, article = source.page()
+        own = set(article)
+        for block in blocks(page):
+            slots = word_slots(block.text)
+            counts[int(block.text in own), slots] += 1
+            totals[block.text in own] += len(slots)
+    share = totals[1] / totals[0]
+    ratio = np.log((counts[1] - 4 + 4 * share) / (counts[0] * share))
+    return np.minimum(ratio + 1.5, 0).astype(np.float32)

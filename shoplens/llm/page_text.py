@@ -13,11 +13,11 @@ import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.llm.page_blocks import PATH_SLOTS, WIDTH, ExamplePages, blocks, vectors
+from shoplens.llm.page_blocks import PATH_SLOTS, WIDTH, WORDINGS, ExamplePages, blocks, vectors, word_scores
 from shoplens.llm.rows import add_columns, table, texts
 
 HIDDEN = 16
-EXAMPLES = 1_800
+EXAMPLES = 2_400
 EPOCHS = 8
 BATCH = 48
 
@@ -94,6 +94,7 @@ class BlockLabeller:
 
     def __init__(self, seed: int = 0, hidden: int = HIDDEN):
         random = np.random.default_rng(seed)
+        self.word_scores = word_scores()
         self._ways = [Direction(random, hidden), Direction(random, hidden)]
         self._out = {
             "states": random.normal(0, 0.2, 2 * hidden).astype(np.float32),
@@ -153,15 +154,15 @@ class BlockLabeller:
 def labelled_examples(count: int, seed: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Block vectors and labels of generated pages.
 
-    A part of the blocks comes without words and figures, so that the network
-    relies on where text stands more than on what it looks like.
+    A part of the blocks comes without figures, so that the network relies on
+    where text stands and what it says more than on what it looks like.
     """
     source, random, pages, labels = ExamplePages(seed), np.random.default_rng(seed), [], []
     for _ in range(count):
         page, article = source.page()
         found, own = blocks(page), set(article)
-        pages.append(vectors(found))
-        pages[-1][random.random(len(found)) < 0.4, PATH_SLOTS:-1] = 0
+        pages.append(vectors(found, word_scores()))
+        pages[-1][random.random(len(found)) < 0.4, PATH_SLOTS + WORDINGS : -1] = 0
         labels.append(np.array([b.text in own for b in found], dtype=np.float32))
     return pages, labels
 
@@ -177,7 +178,7 @@ def trained_labeller(examples: int = EXAMPLES, seed: int = 0) -> BlockLabeller:
 def main_texts(pages: list[str], labeller: BlockLabeller) -> list[str]:
     """The article text of each page: its blocks, one per line."""
     cut = [blocks(page) for page in pages]
-    chosen = labeller.probabilities([vectors(c) for c in cut])
+    chosen = labeller.probabilities([vectors(c, labeller.word_scores) for c in cut])
     return ["\n".join(b.text for b, p in zip(c, ps, strict=True) if p >= 0.5) for c, ps in zip(cut, chosen, strict=True)]
 
 

@@ -248,6 +248,27 @@ def test_page_text(spark):
     assert [(r.page_id, r.text, r.n_chars) for r in found] == [(1, "A & B\nFirst words of it.\nSecond.", 32), (2, "", 0)]
 
 
+@pytest.mark.parametrize("tag", ["div", "p"])
+def test_page_parts_are_told_by_their_words(tag):
+    # Invented sentences: two of an article, then a notice, an advert and a comment in the same plain tags.
+    texts = [
+        ("The river runs through the old town and drove its mills for many years.", "In spring the farmers bring their sheep down from the hills.",
+         "Our site uses cookies, please accept them to continue browsing.", "Order today and get free shipping with this offer.", "Thanks for this great post, I agree with the author."),
+        ("Der Fluss fließt durch die alte Stadt und trieb viele Jahre lang Mühlen an.", "Im Frühling bringen die Bauern ihre Schafe von den Hügeln.",
+         "Unsere Seite verwendet Cookies, bitte akzeptieren Sie die Nutzung.", "Heute bestellen und mit diesem Angebot jetzt sparen.", "Danke für den tollen Beitrag, ich stimme dem Autor zu."),
+        ("El río cruza la ciudad vieja y durante muchos años movió los molinos.", "En primavera los campesinos bajan sus ovejas de las colinas.",
+         "Nuestro sitio usa cookies, acepte su uso para continuar la navegación.", "Compra ahora con envío gratis gracias a esta oferta.", "Gracias por el artículo, estoy de acuerdo con el autor."),
+    ]
+    pages, wanted = [], []
+    for first, second, *others in texts:
+        for other in others:
+            for order in ([other, first, second], [first, other, second], [first, second, other]):
+                inside = "".join(f"<{tag}>{text}</{tag}>" for text in order)
+                pages.append(f"<nav><a href='/'>Home</a></nav><div><h1>Old mills</h1>{inside}</div><footer>End</footer>")
+                wanted.append(f"Old mills\n{first}\n{second}")
+    assert page_text.main_texts(pages, page_text.trained_labeller()) == wanted
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
