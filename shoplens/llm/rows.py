@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shoplens.session import ship_package
+from shoplens.session import new_run_dir, ship_package
 
 
 # Rows that a task works on at once.
@@ -67,3 +67,15 @@ def row_key(*columns: str) -> Column:
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of a data folder."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+class TableFolder:
+    """A fresh folder in the shared folder, where a job stores tables that it reads again."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark, self.path, self.count = spark, new_run_dir(spark, label), 0
+
+    def stored(self, df: DataFrame) -> DataFrame:
+        self.count += 1
+        df.write.parquet(f"{self.path}/{self.count}")
+        return self.spark.read.parquet(f"{self.path}/{self.count}")
