@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import numeric as num
 from shoplens.functions import text as txt
-from shoplens.operators import alternatives, categories, cleaning, compare, distributions, features, filters, history, stats, storage
+from shoplens.operators import alternatives, categories, cleaning, compare, distributions, features, filters, history, profile, stats, storage
 from shoplens.operators import pages as pages_ops
 from shoplens.operators.storage import ListingTable
-from shoplens.plans import crawl, ingest, reports
+from shoplens.plans import crawl, ingest, reports, reset
 from shoplens.schema import LISTING_SCHEMA
 from shoplens.session import cut_lineage, new_run_dir
 from shoplens.sources import sinks
@@ -236,7 +236,7 @@ def business_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scoped_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.scoped_stats(_clean(spark, data_dir))
+    return profile.scoped_stats(profile.ListingProfile(_clean(spark, data_dir)))
 
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -476,27 +476,36 @@ def overall_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_report(spark: SparkSession, data_dir: str) -> DataFrame:
     # Stored once, so that the file and the result hold the same text.
-    report = cut_lineage(reports.report_json(_clean(spark, data_dir)))
+    report = cut_lineage(reports.whole_report(profile.ListingProfile(_clean(spark, data_dir))))
     sinks.write_text_document(report, "report", new_run_dir(spark, "export_report"))
     return report
 
 
+def _stored_results(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Store a run's summaries, group statistics and trends together, and read one of the tables back."""
+    tables = reports.persist_run_results(_clean(spark, data_dir), new_run_dir(spark, "run-results"), DEFAULT_RUN_ID, DEFAULT_RUN_TS)
+    return tables[table].read()
+
+
 def store_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = reports.store_summary(_clean(spark, data_dir), DEFAULT_RUN_ID, DEFAULT_RUN_TS)
-    path = sinks.write_table(rows, f"{new_run_dir(spark, 'store_summary')}/analysis_summary", ["run_id"])
-    return spark.read.parquet(path).select("run_id", "source", "analysis_time", "summary_json")
+    return _stored_results(spark, data_dir, "analysis_summary")
 
 
 def store_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = reports.store_group_stats(_clean(spark, data_dir), DEFAULT_RUN_ID)
-    path = sinks.write_table(rows, f"{new_run_dir(spark, 'store_group_stats')}/analysis_group_stats", ["run_id"])
-    return spark.read.parquet(path).select("run_id", "source", "group_type", "group_value", "field", "stat", "value")
+    return _stored_results(spark, data_dir, "analysis_group_stats")
 
 
 def store_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = reports.store_trends(_clean(spark, data_dir), DEFAULT_RUN_ID)
-    path = sinks.write_table(rows, f"{new_run_dir(spark, 'store_trends')}/analysis_trends", ["run_id"])
-    return spark.read.parquet(path).select("run_id", "source", "trend_type", "trend_json")
+    return _stored_results(spark, data_dir, "analysis_trends")
+
+
+def reset_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the stored listings to a folder of this run and reset the tables there."""
+    folder = new_run_dir(spark, "reset_tables")
+    tables = reset.stored_tables(spark, folder)
+    tables["products_raw"].append(_raw(spark, data_dir))
+    tables["products"].append(_clean(spark, data_dir))
+    return reset.reset_tables(spark, folder)
 
 
 def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,9 @@
 """Price features: flags and bands that depend on the price distribution.
 
-All thresholds come from one aggregate.  Prices are first reduced to
-``(price, count)`` pairs - a shuffle of distinct prices rather than of rows,
-already combined map-side - and the exact quantiles are then read off that
-compact frame with ``percentile(price, q, count)``.  The result is one row
-(or one row per source), joined back to every listing.
+Prices are first reduced to how often each occurs, a shuffle of distinct prices
+rather than of rows.  The exact quantiles are read off these counts (see
+``quantiles``).  The result is one row, or one row per source, joined back to
+every listing.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.joins import broadcast_if_small
+from shoplens.operators.quantiles import quantile, with_ranks
 from shoplens.session import cut_lineage
 
 FLAG_QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
@@ -50,14 +50,10 @@ def _threshold_columns(q: Column, k: Column) -> list[Column]:
 def price_thresholds(df: DataFrame, by: str | None = None, price: str = "price") -> DataFrame:
     """Exact thresholds: one row, or one row per non-NULL ``by`` value."""
     keys = [by] if by else []
-    valued = df.filter(F.col(price).isNotNull())
-    if by:
-        valued = valued.filter(F.col(by).isNotNull())
-    counts = valued.groupBy(*keys, price).agg(F.count(F.lit(1)).alias("_n"))
-    agg = counts.groupBy(*keys).agg(
-        F.percentile(F.col(price), F.array(*[F.lit(v) for v in _ALL_QUANTILES]), F.col("_n")).alias("_q"),
-        F.least(F.count(F.lit(1)), F.lit(4)).alias("_k"),
-    )
+    valued = df.dropna(subset=[*keys, price])
+    counts = valued.groupBy(*keys, F.col(price).cast("double").alias("value")).agg(F.count("*").alias("n"))
+    agg = with_ranks(counts, keys).groupBy(*keys).agg(
+        F.array(*map(quantile, _ALL_QUANTILES)).alias("_q"), F.least(F.count("*"), F.lit(4)).alias("_k"))
     return agg.select(*keys, *_threshold_columns(F.col("_q"), F.col("_k")))
 
 

@@ -1,10 +1,9 @@
 """Descriptive statistics, missing values, distinct counts, trends and quality.
 
-Grouped statistics come out tidy: one row per group and field.  Each result is
-one aggregation over the input - all fields' statistics in one pass - then
-unpivoted with ``explode`` over a fixed three-element array, which adds no
-shuffle.  Quantiles are exact (``percentile``, linear interpolation at
-position (n-1)q); sketch-based variants are offered for very large groups.
+Grouped statistics come out tidy: one row per group and field.  All of them are
+read off value counts, which one scan gives (see ``quantiles``).  Quantiles are
+exact, with linear interpolation at position (n-1)q; sketch-based variants are
+offered where an estimate is enough.
 """
 
 from __future__ import annotations
@@ -14,44 +13,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.operators import quantiles
 from shoplens.operators.cleaning import mask_negative, mask_sentinel
 from shoplens.schema import LISTING_COLUMNS, NUMERIC_FIELDS
 
 QUARTILES = (0.25, 0.5, 0.75)
-STAT_NAMES = ("count", "mean", "std", "min", "25%", "50%", "75%", "max", "median")
-
-
-def _describe_struct(field: str, with_sum: bool = False, with_median: bool = True) -> Column:
-    """Aggregate struct of one field's describe statistics."""
-    c = F.col(field).cast("double")
-    q = F.percentile(c, list(QUARTILES))
-    parts = [
-        F.lit(field).alias("field"),
-        F.count(c).alias("count"),
-        F.avg(c).alias("mean"),
-        F.stddev_samp(c).alias("std"),
-        F.min(c).alias("min"),
-        q[0].alias("p25"),
-        q[1].alias("p50"),
-        q[2].alias("p75"),
-        F.max(c).alias("max"),
-    ]
-    if with_median:
-        parts.append(q[1].alias("median"))
-    if with_sum:
-        parts.append(F.coalesce(F.sum(c), F.lit(0.0)).alias("sum"))
-    return F.struct(*parts)
-
-
-def _describe(df: DataFrame, keys: Sequence[str], fields: Sequence[str],
-              with_sum: bool = False, with_median: bool = True) -> DataFrame:
-    present = [f for f in fields if f in df.columns]
-    rows = df
-    for k in keys:
-        rows = rows.filter(F.col(k).isNotNull())
-    structs = [_describe_struct(f, with_sum, with_median) for f in present]
-    agg = rows.groupBy(*keys).agg(F.array(*structs).alias("_s")) if keys else rows.agg(F.array(*structs).alias("_s"))
-    return agg.select(*keys, F.explode("_s").alias("_r")).select(*keys, "_r.*")
+
+
+def _describe(df: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Statistics per non-NULL ``keys`` and field, also of fields without values; without keys even of no rows."""
+    rows = df.dropna(subset=list(keys)) if keys else df
+    counts = quantiles.count_values(rows, keys, [f for f in fields if f in df.columns])
+    if not keys:
+        none = [(f, None, 0) for f in fields if f in df.columns]
+        empty = df.sparkSession.createDataFrame(none, "field string, value double, n bigint")
+        counts = counts.union(empty).groupBy("field", "value").agg(F.sum("n").alias("n"))
+    return quantiles.describe(counts, [*keys, "field"])
 
 
 def summary_stats(df: DataFrame, fields: Sequence[str] = NUMERIC_FIELDS, keys: Sequence[str] = ()) -> DataFrame:
@@ -65,15 +42,15 @@ def summary_stats(df: DataFrame, fields: Sequence[str] = NUMERIC_FIELDS, keys: S
         return df.sparkSession.createDataFrame(
             [], "field string, count bigint, non_null bigint, mean double, std double, min double, "
                 "p25 double, p50 double, p75 double, max double, median double, sum double")
-    d = _describe(mask_negative(df), list(keys), present, with_sum=True)
+    d = _describe(mask_negative(df), list(keys), present)
     count = F.when(F.col("field") == "review_count", F.col("sum").cast("bigint")).otherwise(F.col("count"))
     return d.select(*keys, "field", count.alias("count"), F.col("count").alias("non_null"), "mean", "std", "min",
-                    "p25", "p50", "p75", "max", "median", "sum")
+                    "p25", "p50", "p75", "max", F.col("p50").alias("median"), "sum")
 
 
 def describe_fields(df: DataFrame, fields: Sequence[str] = NUMERIC_FIELDS) -> DataFrame:
     """Describe of each field with sentinels and negative values left in."""
-    return _describe(df, [], fields, with_median=False)
+    return _describe(df, [], fields).drop("sum")
 
 
 def stats_by(df: DataFrame, key: str, fields: Sequence[str] = NUMERIC_FIELDS, keys: Sequence[str] = ()) -> DataFrame:
@@ -81,7 +58,7 @@ def stats_by(df: DataFrame, key: str, fields: Sequence[str] = NUMERIC_FIELDS, ke
 
     ``keys`` are extra grouping columns placed first (e.g. a report scope).
     """
-    return _describe(mask_negative(df), [*keys, key], fields)
+    return _describe(mask_negative(df), [*keys, key], fields).withColumn("median", F.col("p50")).drop("sum")
 
 
 def stats_by_category(df: DataFrame, fields: Sequence[str] = NUMERIC_FIELDS) -> DataFrame:
@@ -92,15 +69,22 @@ def stats_by_source(df: DataFrame, fields: Sequence[str] = NUMERIC_FIELDS) -> Da
     return stats_by(df, "source", fields)
 
 
-_SUMMARY_FUNCS = {
-    "count": lambda c: F.count(c),
-    "mean": lambda c: F.avg(c),
-    "min": lambda c: F.min(c),
-    "max": lambda c: F.max(c),
-    "median": lambda c: F.median(c),
-    "sum": lambda c: F.sum(c),
-    "std": lambda c: F.stddev_samp(c),
-}
+# Names of the chosen statistics, and the columns that hold them.
+_SUMMARY_FUNCS = {"count": "count", "mean": "mean", "min": "min", "max": "max", "median": "p50", "sum": "sum", "std": "std"}
+
+
+def wide_stats(described: DataFrame, df: DataFrame, keys: Sequence[str], columns: dict[str, tuple[str, str]]) -> DataFrame:
+    """One row per ``keys``; ``columns`` maps each new name to a field and a statistic of it.
+
+    Smallest, largest and summed values take the field's own type in ``df``.
+    """
+    def one(field: str, stat: str) -> Column:
+        value = F.max(F.when(F.col("field") == field, F.col(stat)))
+        if stat == "sum" and df.schema[field].dataType.typeName() in ("long", "integer"):
+            return value.cast("bigint")
+        return value.cast(df.schema[field].dataType) if stat in ("min", "max") else value
+
+    return described.groupBy(*keys).agg(*[one(*source).alias(name) for name, source in columns.items()])
 
 
 def grouped_summary(df: DataFrame, key: str = "category", fields: Sequence[str] = NUMERIC_FIELDS,
@@ -115,9 +99,8 @@ def grouped_summary(df: DataFrame, key: str = "category", fields: Sequence[str]
     missing = [f for f in [key, *fields] if f not in df.columns]
     if missing:
         raise ValueError(f"unknown columns: {missing}")
-    rows = mask_sentinel(df).filter(F.col(key).isNotNull())
-    aggs = [_SUMMARY_FUNCS[fn](F.col(f)).alias(f"{f}_{fn}") for f in fields for fn in funcs]
-    return rows.groupBy(key).agg(*aggs)
+    columns = {f"{f}_{fn}": (f, _SUMMARY_FUNCS[fn]) for f in fields for fn in funcs}
+    return wide_stats(_describe(mask_sentinel(df), [key], fields), df, [key], columns)
 
 
 def null_counts(df: DataFrame, columns: Sequence[str] = LISTING_COLUMNS, keys: Sequence[str] = ()) -> DataFrame:
@@ -211,48 +194,13 @@ def quality_report(df: DataFrame, outlier_quantile: float = 0.99) -> DataFrame:
         F.count_distinct("url").alias("_distinct_urls"),
         F.count_if(F.col("price") < 0).alias("negative_prices"),
     )
-    pairs = df.filter(F.col("price").isNotNull()).groupBy("price").agg(F.count(F.lit(1)).alias("_n"))
-    cut = pairs.agg(F.percentile("price", outlier_quantile, F.col("_n")).alias("_cut"))
-    outliers = pairs.crossJoin(F.broadcast(cut)).agg(
-        F.coalesce(F.sum(F.when(F.col("price") > F.col("_cut"), F.col("_n"))), F.lit(0)).cast("bigint")
-        .alias("outlier_prices"))
+    prices = quantiles.with_ranks(quantiles.count_values(df, [], ["price"]).drop("field"), [])
+    cut = prices.agg(quantiles.quantile(outlier_quantile).alias("_cut"))
+    above = F.sum(F.when(F.col("value") > F.col("_cut"), F.col("n")))
+    outliers = prices.crossJoin(F.broadcast(cut)).agg(F.coalesce(above, F.lit(0)).cast("bigint").alias("outlier_prices"))
     out = base.crossJoin(outliers)
     return out.select("total_rows", "missing_titles", "missing_prices", "missing_urls", "missing_ratings",
                       (F.col("total_rows") - F.col("_distinct_urls")).alias("duplicate_urls"),
                       "negative_prices", "outlier_prices")
 
 
-def scoped_stats(df: DataFrame, fields: Sequence[str] = NUMERIC_FIELDS, all_label: str = "all") -> DataFrame:
-    """Category and source statistics for each source's rows and for all rows.
-
-    One aggregation over three grouping sets - (source, category), (category)
-    and (source) - covers every scope: the (source) set serves both the
-    source's own scope and the 'all' scope.  NULL keys are left out of their
-    own group but still count in the coarser ones.
-    """
-    masked = mask_negative(df)
-    structs = [_describe_struct(f) for f in fields if f in df.columns]
-    agg = (masked.groupingSets([["source", "category"], ["category"], ["source"]], "source", "category")
-           .agg(F.array(*structs).alias("_s"), F.grouping_id().alias("_gid")))
-    # grouping_id bits: source is bit 1, category bit 0 (1 = rolled up).
-    by_source_category = agg.filter((F.col("_gid") == 0) & F.col("source").isNotNull() & F.col("category").isNotNull()) \
-        .select(F.col("source").alias("scope"), F.lit("category").alias("group_type"),
-                F.col("category").alias("group_value"), "_s")
-    by_category = agg.filter((F.col("_gid") == 2) & F.col("category").isNotNull()) \
-        .select(F.lit(all_label).alias("scope"), F.lit("category").alias("group_type"),
-                F.col("category").alias("group_value"), "_s")
-    by_source = agg.filter((F.col("_gid") == 1) & F.col("source").isNotNull())
-    source_scopes = by_source.select(
-        F.explode(F.array(F.col("source"), F.lit(all_label))).alias("scope"),
-        F.lit("source").alias("group_type"), F.col("source").alias("group_value"), "_s")
-    groups = by_source_category.unionByName(by_category).unionByName(source_scopes)
-    r = F.col("_r")
-    stat_pairs = F.array(*[
-        F.struct(F.lit(name).alias("stat"), value.cast("double").alias("value"))
-        for name, value in (("count", r["count"]), ("mean", r["mean"]), ("std", r["std"]), ("min", r["min"]),
-                            ("25%", r["p25"]), ("50%", r["p50"]), ("75%", r["p75"]), ("max", r["max"]),
-                            ("median", r["median"]))
-    ])
-    return (groups.select("scope", "group_type", "group_value", F.explode("_s").alias("_r"))
-            .select("scope", "group_type", "group_value", r["field"].alias("field"), F.explode(stat_pairs).alias("_p"))
-            .select("scope", "group_type", "group_value", "field", "_p.stat", "_p.value"))

@@ -1,11 +1,9 @@
 """Analysis reports: the overall report, its stored per-scope form, and the
 tables behind the dashboard.
 
-A report scope is either one source's rows or all rows ('all').  Rather than
-looping over sources on the driver, every row is emitted once for its source
-scope and once for 'all', and each section is computed grouped by scope - one
-job per section whatever the number of sources.  Sections are small
-aggregated results; each is folded into a JSON array per scope with
+A report scope is either one source's rows or all rows ('all').  All sections
+of all scopes come from one ``ListingProfile``, which scans the listings once.
+Sections are small; each is folded into a JSON array per scope with
 ``collect_list``, whose size is bounded by the number of groups, not rows.
 """
 
@@ -21,9 +19,11 @@ from pyspark.sql import functions as F
 from shoplens.functions.numeric import finite_or_null
 from shoplens.operators.cleaning import wall_time
 from shoplens.operators import compare, distributions, features, filters, stats
+from shoplens.operators.profile import ALL_SCOPE, ListingProfile, scoped_stats
+from shoplens.operators.storage import StoredTable
+from shoplens.schema import RESULT_SCHEMAS
 from shoplens.sources import sinks
 
-ALL_SCOPE = "all"
 SECTIONS = ("summary", "nulls", "uniques", "by_source", "by_category", "trends")
 RUN_STAMP_FORMAT = "yyyy-MM-dd_HH-mm-ss"
 
@@ -38,12 +38,6 @@ def run_stamp(run_ts: datetime) -> str:
     return run_ts.strftime("%Y-%m-%d_%H-%M-%S")
 
 
-def scoped_rows(df: DataFrame, all_label: str = ALL_SCOPE) -> DataFrame:
-    """Each row twice: under its source (when not NULL) and under ``all_label``."""
-    scopes = F.filter(F.array(F.col("source"), F.lit(all_label)), lambda s: s.isNotNull())
-    return df.select(F.explode(scopes).alias("scope"), *df.columns)
-
-
 def _json_safe_struct(df: DataFrame, exclude: Sequence[str]) -> Column:
     cols = []
     for f in df.schema.fields:
@@ -63,121 +57,96 @@ def _json_array_by(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         F.to_json(F.array_sort(F.collect_list(row)), {"ignoreNullFields": "false"}).alias(name))
 
 
-def report_sections(df: DataFrame, keys: Sequence[str] = ()) -> dict[str, DataFrame]:
-    """The six sections of the overall report, each as a frame of result rows."""
-    keys = list(keys)
-    return {
-        "summary": stats.summary_stats(df, keys=keys),
-        "nulls": stats.null_counts(df, keys=keys),
-        "uniques": stats.unique_counts(df, keys=keys),
-        "by_source": stats.stats_by(df, "source", keys=keys),
-        "by_category": stats.stats_by(df, "category", keys=keys),
-        "price_trend": stats.price_trend(df, keys=keys),
-        "review_trend": stats.review_trend(df, keys=keys),
+def report_sections(profile: ListingProfile) -> DataFrame:
+    """One row per scope with a JSON text for each section.
+
+    Each is an array of row objects, except ``trends``, an object with two of
+    them; NULL and non-finite numbers are null.
+    """
+    parts = {
+        "summary": profile.summary(), "nulls": profile.missing(), "uniques": profile.distinct(),
+        "by_source": profile.by("source"), "by_category": profile.by("category"),
+        "price_trend": profile.trend("price"), "review_trend": profile.trend("review_count"),
     }
+    rows = None
+    for name, frame in parts.items():
+        folded = _json_array_by(frame, ["scope"], "content").select("scope", F.lit(name).alias("part"), "content")
+        rows = folded if rows is None else rows.union(folded)
+    arrays = rows.groupBy("scope").agg(
+        *[F.coalesce(F.max(F.when(F.col("part") == name, F.col("content"))), F.lit("[]")).alias(name) for name in parts])
+    trends = F.concat(F.lit('{"price_trend":'), "price_trend", F.lit(',"review_trend":'), "review_trend", F.lit("}"))
+    return arrays.select("scope", *SECTIONS[:-1], trends.alias("trends"))
 
 
-def report_json(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """One JSON report object per ``keys`` value (one row overall without keys).
+def report_json(profile: ListingProfile) -> DataFrame:
+    """One JSON object per scope, as ``report``, with the sections as members."""
+    members = [part for i, name in enumerate(SECTIONS) for part in (F.lit(f'{"," if i else "{"}"{name}":'), F.col(name))]
+    return report_sections(profile).select("scope", F.concat(*members, F.lit("}")).alias("report"))
 
-    Members: summary, nulls, uniques, by_source, by_category and trends
-    ({price_trend, review_trend}), each an array of row objects; NULL and
-    non-finite numbers are null.
-    """
-    keys = list(keys)
-    parts = report_sections(df, keys)
-    arrays = {name: _json_array_by(frame, keys, name) for name, frame in parts.items()}
-    if keys:
-        scopes = df.select(*keys).filter(F.col(keys[0]).isNotNull()).distinct()
-        joined = scopes
-        for frame in arrays.values():
-            joined = joined.join(frame, keys, "left")
-    else:
-        joined = None
-        for frame in arrays.values():
-            joined = frame if joined is None else joined.crossJoin(frame)
-
-    def arr(name: str) -> Column:
-        return F.coalesce(F.col(name), F.lit("[]"))
-
-    doc = F.concat(
-        F.lit('{"summary":'), arr("summary"), F.lit(',"nulls":'), arr("nulls"),
-        F.lit(',"uniques":'), arr("uniques"), F.lit(',"by_source":'), arr("by_source"),
-        F.lit(',"by_category":'), arr("by_category"), F.lit(',"trends":{"price_trend":'), arr("price_trend"),
-        F.lit(',"review_trend":'), arr("review_trend"), F.lit("}}"))
-    return joined.select(*keys, doc.alias("report"))
-
-
-def overall_report(df: DataFrame) -> DataFrame:
-    """One row per section: ``section`` and its JSON ``content``."""
-    parts = report_sections(df)
-    rows = None
-    for section in SECTIONS:
-        if section == "trends":
-            pt = _json_array_by(parts["price_trend"], [], "_pt")
-            rt = _json_array_by(parts["review_trend"], [], "_rt")
-            content = pt.crossJoin(rt).select(F.concat(
-                F.lit('{"price_trend":'), F.coalesce("_pt", F.lit("[]")), F.lit(',"review_trend":'),
-                F.coalesce("_rt", F.lit("[]")), F.lit("}")).alias("content"))
-        else:
-            content = _json_array_by(parts[section], [], "content")
-        one = content.select(F.lit(section).alias("section"), "content")
-        rows = one if rows is None else rows.unionByName(one)
-    return rows
+
+def overall_report(profile: ListingProfile) -> DataFrame:
+    """One row per section of the report on all rows: ``section`` and its JSON ``content``."""
+    pairs = F.array(*[F.struct(F.lit(name).alias("section"), F.col(name).alias("content")) for name in SECTIONS])
+    return report_sections(profile).where(F.col("scope") == ALL_SCOPE).select(F.inline(pairs))
+
+
+def whole_report(profile: ListingProfile) -> DataFrame:
+    """The report on all rows, as one JSON object."""
+    return report_json(profile).where(F.col("scope") == ALL_SCOPE).select("report")
 
 
 def write_overall_report(df: DataFrame, out_dir: str) -> DataFrame:
     """Write the report as one JSON document and the priced rows as CSV."""
-    report = report_json(df)
-    sinks.write_text_document(report, "report", f"{out_dir}/full_report.json")
+    profile = ListingProfile(df)
+    sinks.write_text_document(whole_report(profile), "report", f"{out_dir}/full_report.json")
     sinks.export_csv(features.price_features(df), f"{out_dir}/enriched_products.csv")
-    return overall_report(df)
+    return overall_report(profile)
 
 
-def store_summary(df: DataFrame, run_id: str, run_ts: datetime) -> DataFrame:
+def store_summary(profile: ListingProfile, run_id: str, run_ts: datetime) -> DataFrame:
     """One report document per scope: each source's rows, then all rows."""
-    docs = report_json(scoped_rows(df), ["scope"])
-    return docs.select(F.lit(run_id).alias("run_id"), F.col("scope").alias("source"),
-                       wall_time(run_ts).alias("analysis_time"),
-                       F.col("report").alias("summary_json"))
+    return report_json(profile).select(
+        F.lit(run_id).alias("run_id"), F.col("scope").alias("source"), wall_time(run_ts).alias("analysis_time"),
+        F.col("report").alias("summary_json"))
 
 
-def store_group_stats(df: DataFrame, run_id: str) -> DataFrame:
+def store_group_stats(profile: ListingProfile, run_id: str) -> DataFrame:
     """Scoped group statistics, one row per scope, group type, group, field and stat."""
-    return stats.scoped_stats(df).select(F.lit(run_id).alias("run_id"), F.col("scope").alias("source"),
-                                         "group_type", "group_value", "field", "stat", "value")
+    return scoped_stats(profile).withColumnRenamed("scope", "source").select(F.lit(run_id).alias("run_id"), "*")
 
 
-def store_trends(df: DataFrame, run_id: str) -> DataFrame:
+def store_trends(profile: ListingProfile, run_id: str) -> DataFrame:
     """Price and review trends per scope, as sorted JSON arrays of {category, source, value}.
 
     Every scope has both; one without categories has empty arrays.
     """
-    scoped = scoped_rows(df)
-    price = stats.price_trend(scoped, ["scope"]).withColumnRenamed("price", "value")
-    reviews = stats.review_trend(scoped, ["scope"]).withColumnRenamed("review_count", "value")
-    rows = price.select(F.lit("price_trend").alias("trend_type"), "scope", "category", "source", "value").unionByName(
-        reviews.select(F.lit("review_trend").alias("trend_type"), "scope", "category", "source", "value"))
+    fields = {"price_trend": "price", "review_trend": "review_count"}
+    rows = None
+    for name, field in fields.items():
+        trend = profile.trend(field).select("scope", F.lit(name).alias("trend_type"), "category", "source", F.col(field).alias("value"))
+        rows = trend if rows is None else rows.union(trend)
     docs = _json_array_by(rows, ["scope", "trend_type"], "trend_json")
-    types = F.explode(F.array(F.lit("price_trend"), F.lit("review_trend"))).alias("trend_type")
-    every = df.select(F.col("source").alias("scope")).where("scope is not null").distinct().unionByName(
-        df.sparkSession.createDataFrame([(ALL_SCOPE,)], "scope string")).distinct().select("scope", types)
+    every = profile.distinct().select("scope", F.explode(F.array(*map(F.lit, fields))).alias("trend_type"))
     return every.join(docs, ["scope", "trend_type"], "left").select(
         F.lit(run_id).alias("run_id"), F.col("scope").alias("source"), "trend_type",
         F.coalesce("trend_json", F.lit("[]")).alias("trend_json"))
 
 
-def persist_run_results(df: DataFrame, out_dir: str, run_id: str, run_ts: datetime) -> dict[str, str]:
-    """Store summary, group statistics and trends, one write per table, partitioned by run."""
-    paths = {
-        "analysis_summary": f"{out_dir}/analysis_summary",
-        "analysis_group_stats": f"{out_dir}/analysis_group_stats",
-        "analysis_trends": f"{out_dir}/analysis_trends",
+def persist_run_results(df: DataFrame, out_dir: str, run_id: str, run_ts: datetime) -> dict[str, StoredTable]:
+    """Store summary, group statistics and trends, each as the run's batch of its table.
+
+    Repeating a run replaces its rows.
+    """
+    profile = ListingProfile(df)
+    results = {
+        "analysis_summary": store_summary(profile, run_id, run_ts),
+        "analysis_group_stats": store_group_stats(profile, run_id),
+        "analysis_trends": store_trends(profile, run_id),
     }
-    sinks.write_table(store_summary(df, run_id, run_ts), paths["analysis_summary"], ["run_id"])
-    sinks.write_table(store_group_stats(df, run_id), paths["analysis_group_stats"], ["run_id"])
-    sinks.write_table(store_trends(df, run_id), paths["analysis_trends"], ["run_id"])
-    return paths
+    tables = {name: StoredTable(df.sparkSession, f"{out_dir}/{name}", RESULT_SCHEMAS[name]) for name in results}
+    for name, rows in results.items():
+        tables[name].append(rows, batch=run_id)
+    return tables
 
 
 def dashboard_panels(df: DataFrame) -> dict[str, DataFrame]:

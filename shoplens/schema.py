@@ -45,6 +45,18 @@ RECORD_SCHEMA = T.StructType(
     ]
 )
 
+# Results of analysis runs, by table.
+_SCOPE = [T.StructField("run_id", T.StringType()), T.StructField("source", T.StringType())]
+RESULT_SCHEMAS = {
+    "analysis_summary": T.StructType(
+        [*_SCOPE, T.StructField("analysis_time", T.TimestampNTZType()), T.StructField("summary_json", T.StringType())]
+    ),
+    "analysis_group_stats": T.StructType(
+        [*_SCOPE, *(T.StructField(c, T.StringType()) for c in ("group_type", "group_value", "field", "stat")), T.StructField("value", T.DoubleType())]
+    ),
+    "analysis_trends": T.StructType([*_SCOPE, *(T.StructField(c, T.StringType()) for c in ("trend_type", "trend_json"))]),
+}
+
 # Listing rows extracted from pages, keyed by (page_id, card_pos) instead of id.
 CARD_ROW_SCHEMA = T.StructType(
     [

@@ -4,9 +4,10 @@ import tempfile
 from datetime import datetime
 
 from shoplens.operators import compare, distributions, history, storage
-from shoplens.operators.storage import ListingTable
-from shoplens.plans import ingest, reports
-from shoplens.schema import LISTING_SCHEMA, RECORD_SCHEMA
+from shoplens.operators.profile import ListingProfile
+from shoplens.operators.storage import ListingTable, StoredTable
+from shoplens.plans import ingest, reports, reset
+from shoplens.schema import LISTING_SCHEMA, RECORD_SCHEMA, conform_to
 from shoplens.sources import sinks
 from shoplens.streaming.ingest import _process, run_records_ingest
 
@@ -76,7 +77,7 @@ def test_compare_sources_shape(spark):
 def test_every_scope_has_both_trends(spark):
     rows = [("a", None, "lonely", 2.0, 1.0, 1), ("b", "mug", "marketa", 4.0, 3.0, 5), ("c", "mug", "marketa", 8.0, 1.0, 2)]
     trends = {(r.source, r.trend_type): json.loads(r.trend_json)
-              for r in reports.store_trends(spark.createDataFrame(rows, COMPARE_DDL), "run").collect()}
+              for r in reports.store_trends(ListingProfile(conform_to(spark.createDataFrame(rows, COMPARE_DDL), LISTING_SCHEMA)), "run").collect()}
     assert set(trends) == {(s, t) for s in ("lonely", "marketa", "all") for t in ("price_trend", "review_trend")}
     assert trends["lonely", "price_trend"] == []
     assert trends["all", "price_trend"] == [{"category": "mug", "source": "marketa", "value": 6.0}]
@@ -140,10 +141,10 @@ def test_histogram_counts_add_up_and_constant_column(spark):
 
 def test_report_json_is_valid_with_six_members(spark, sf0001):
     clean = spark.read.parquet(os.path.join(sf0001, "clean_store.parquet"))
-    doc = json.loads(reports.report_json(clean).first().report)
+    doc = json.loads(reports.whole_report(ListingProfile(clean)).first().report)
     assert set(doc) == {"summary", "nulls", "uniques", "by_source", "by_category", "trends"}
     assert set(doc["trends"]) == {"price_trend", "review_trend"}
-    scopes = {r.source for r in reports.store_summary(clean, "run", TS).collect()}
+    scopes = {r.source for r in reports.store_summary(ListingProfile(clean), "run", TS).collect()}
     sources = {r.source for r in clean.select("source").distinct().collect() if r.source is not None}
     assert scopes == sources | {"all"}
 
@@ -152,3 +153,27 @@ def test_empty_inputs_keep_schemas(spark):
     empty = spark.createDataFrame([], LISTING_SCHEMA)
     assert compare.compare_sources(empty).count() == 0
     assert distributions.histogram(empty).count() == 0
+
+
+def test_reset_empties_all_tables_and_creates_missing_ones(spark, tmp_path):
+    folder = str(tmp_path)
+    tables = reset.stored_tables(spark, folder)
+    rows = spark.createDataFrame([(i, "s", "c", "Pan", 5.0, 4.0, 2, f"u{i}", None, TS) for i in range(3)], LISTING_SCHEMA)
+    tables["products_raw"].append(rows, "one")
+    tables["products_raw"].append(rows, "two")
+    tables["products"].append(rows)
+    first = {r.table_name: (r.removed_rows, r.row_count) for r in reset.reset_tables(spark, folder).collect()}
+    assert first == {"products_raw": (6, 0), "products": (3, 0), "analysis_summary": (0, 0), "analysis_group_stats": (0, 0), "analysis_trends": (0, 0)}
+    assert all(table.read().schema == reset.STORED_TABLES[name] for name, table in tables.items())
+    assert all(r.removed_rows == r.row_count == 0 for r in reset.reset_tables(spark, folder).collect())
+    # The tables are used again afterwards, and batches of the same name don't bring old rows back.
+    tables["products_raw"].append(rows.limit(1), "one")
+    assert tables["products_raw"].read().count() == 1
+
+
+def test_reset_leaves_the_seeds_of_a_table_alone(spark, tmp_path):
+    spark.range(4).write.parquet(f"{tmp_path}/seed")
+    table = StoredTable(spark, f"{tmp_path}/table", spark.range(0).schema, seeds=[f"{tmp_path}/seed"])
+    assert table.read().count() == 4
+    table.reset()
+    assert table.read().count() == 0 and spark.read.parquet(f"{tmp_path}/seed").count() == 4
