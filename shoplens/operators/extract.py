@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from urllib.parse import urljoin
 
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.functions import numeric as num
-from shoplens.functions.html import Element, parse_html
+from shoplens.functions.html import Element, Page, SelectorSet
 from shoplens.functions.text import RELATIVE_LINK_ORIGINS, absolute_url
 from shoplens.session import ship_package
 
@@ -43,20 +44,22 @@ class Place:
     within: str | None = None
     every: bool = False
 
-    def texts(self, node: Element) -> list[str]:
-        around = node if self.within is None else node.select_one(self.within)
-        if around is None:
-            return []
+    def texts(self, page: Page, node: Element) -> list[str]:
+        if self.within is not None:
+            inner = page.select(self.within, node)
+            if not inner:
+                return []
+            node = inner[0]
         found = []
-        for element in around.select(self.selector):
+        for element in page.select(self.selector, node):
             if self.take == TEXT:
-                found.append(element.text().strip())
-            elif self.take == OWN_TEXT:
-                found += element.own_texts()[:1]
-            elif element.get(self.take) is not None:
-                found.append(element.get(self.take))
-            if found and not self.every:
-                break
+                text = page.text(element).strip()
+            else:
+                text = element.own_text if self.take == OWN_TEXT else element.attrs.get(self.take)
+            if text is not None:
+                found.append(text)
+                if not self.every:
+                    break
         return found
 
 
@@ -68,15 +71,22 @@ class Layout:
     fields: dict[str, tuple[Place, ...]]
     next_page: tuple[Place, ...] = ()
 
-    def read(self, root: Element) -> tuple[list[dict[str, list[str]]], str | None]:
+    @cached_property
+    def selectors(self) -> SelectorSet:
+        """All selectors of the layout, to be matched in one walk over a page."""
+        places = [place for group in (*self.fields.values(), self.next_page) for place in group]
+        return SelectorSet([*self.cards, *(p.selector for p in places), *(p.within for p in places if p.within)])
+
+    def read(self, markup: str | None) -> tuple[list[dict[str, list[str]]], str | None]:
         """Candidate texts of every card by field, and the link to the next page as written."""
-        found = next(filter(None, map(root.select, self.cards)), [])
-        cards = [{name: _gather(card, places) for name, places in self.fields.items()} for card in found]
-        return cards, next(filter(None, _gather(root, self.next_page)), None)
+        page = Page(markup, self.selectors)
+        found = next(filter(None, map(page.select, self.cards)), [])
+        cards = [{name: _gather(page, card, places) for name, places in self.fields.items()} for card in found]
+        return cards, next(filter(None, _gather(page, page.root, self.next_page)), None)
 
 
-def _gather(node: Element, places: tuple[Place, ...]) -> list[str]:
-    return [text for place in places for text in place.texts(node)]
+def _gather(page: Page, node: Element, places: tuple[Place, ...]) -> list[str]:
+    return [text for place in places for text in place.texts(page, node)]
 
 
 def _all(take: str, *selectors: str, within: str | None = None) -> tuple[Place, ...]:
@@ -174,7 +184,7 @@ def _parse(layout: Layout | None, url: str | None, html: str | None) -> tuple[li
     if layout is None:
         return [], None, None
     try:
-        cards, href = layout.read(parse_html(html))
+        cards, href = layout.read(html)
         return [list(card.items()) for card in cards], urljoin(url or "", href) if href else None, None
     except Exception as error:
         return [], None, f"{type(error).__name__}: {error}"

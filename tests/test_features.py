@@ -1,20 +1,23 @@
 from shoplens.operators import features
 
-# Written for this test: prices 20, 30, 50 and 90, so the quartiles are 27.5, 40 and 60.
-ROWS = [(1, "Fan", "cooling", "bidlane", 50.0), (2, "Chiller", "cooling", "nestegg", 90.0),
-        (3, "Paste", "parts", "bidlane", 20.0), (4, "Cable", "parts", "nestegg", 30.0)]
 DDL = "id long, title string, category string, source string, price double"
+# Two pairs of equal prices and one far above the rest.
+PRICES = [12.0, 75.0, 35.0, 400.0, 12.0, 48.0, 75.0]
 
 
-def test_four_prices(spark):
-    out = {r.id: r for r in features.price_features(spark.createDataFrame(ROWS, DDL)).collect()}
-    assert {i: r.price_group for i, r in out.items()} == {1: "Mid-High", 2: "High", 3: "Low", 4: "Mid-Low"}
-    assert {i for i, r in out.items() if r.expensive} == {1, 2}
-    assert not any(r.outlier for r in out.values())
-    # Quantiles 21.5, 27.5, 40, 60, 84.
-    assert [out[4].price_q_5, out[4].price_q_25, out[4].price_q_50] == [True, True, False]
-    assert [out[2].price_q_75, out[2].price_q_95] == [True, True]
-    assert [out[1].price_q_75] == [False]
+def priced(spark, prices):
+    return spark.createDataFrame([(i, f"Thing {i}", "things", "shop", p) for i, p in enumerate(prices)], DDL)
+
+
+def test_bands_quantiles_and_outliers(spark):
+    out = {r.price: r for r in features.price_features(priced(spark, PRICES)).collect()}
+    assert {p: r.price_group for p, r in out.items()} == {12: "Low", 35: "Mid-Low", 48: "Mid-Low", 75: "Mid-High", 400: "High"}
+    assert {p for p, r in out.items() if r.expensive} == {75, 400}
+    # The quartiles are 23.5 and 75, so prices above 152.25 are outliers.
+    assert {p for p, r in out.items() if r.outlier} == {400}
+    # Positions 0.3, 1.5, 3, 4.5 and 5.7 hold 12, 23.5, 48, 75 and 302.5.
+    above = {5: {35, 48, 75, 400}, 25: {35, 48, 75, 400}, 50: {75, 400}, 75: {400}, 95: {400}}
+    assert {q: {p for p, r in out.items() if r[f"price_q_{q}"]} for q in above} == above
 
 
 def test_single_row(spark):
@@ -52,8 +55,8 @@ def test_empty_input_keeps_columns(spark):
     assert df.count() == 0 and df.columns[-9:] == features.FEATURE_COLUMNS
 
 
-def test_approx_matches_exact_on_small_input(spark):
-    df = spark.createDataFrame(ROWS, DDL)
-    exact = features.price_features(df).collect()
-    approx = features.approx_price_features(df).collect()
-    assert sorted(r.price_flag for r in exact) == sorted(r.price_flag for r in approx)
+def test_sketched_features_equal_exact_ones(spark):
+    """With 101 prices every quantile is one of them, so sketch and exact figures agree."""
+    df = priced(spark, [float((i * 37) % 101) ** 2 for i in range(101)])
+    exact, sketched = (sorted(map(tuple, f(df).collect())) for f in (features.price_features, features.approx_price_features))
+    assert exact == sketched
