@@ -12,13 +12,14 @@ folder.
 from __future__ import annotations
 
 from datetime import datetime
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions import numeric as num
 from shoplens.functions import text as txt
-from shoplens.operators import alternatives, categories, cleaning, compare, distributions, features, filters, history, profile, stats, storage
+from shoplens.operators import alternatives, categories, cleaning, compare, distributions, features, filters, history, profile, stats, storage, table_function
 from shoplens.operators import pages as pages_ops
 from shoplens.operators.storage import ListingTable
 from shoplens.plans import crawl, ingest, reports, reset
@@ -29,6 +30,7 @@ from shoplens.sources.tables import read_table, scan_listings as _scan
 
 # Default run parameters of the batch jobs.
 DEFAULT_RUN_TS = datetime(2026, 9, 1, 0, 0, 0)
+CRAWL_YIELD = files("shoplens.operators") / "crawl_yield.sql"
 DEFAULT_RUN_ID = "00000000-0000-4000-8000-000000000001"
 
 
@@ -391,11 +393,17 @@ def extract_registered(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages_ops.extract_registered(_pages(spark, data_dir))
 
 
+def sql_crawl_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each crawl brought in, by a SQL statement that extracts the listings itself."""
+    table_function.register(spark)
+    for name in ("shop_pages", "layout_pages"):
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    return spark.sql(CRAWL_YIELD.read_text())
+
+
 def tag_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages = _pages(spark, data_dir)
-    rows = pages_ops.extract_registered(pages)
-    return pages_ops.tag_listings(rows, pages, _catalog(spark, data_dir)).select(
-        "page_id", "card_pos", "source", "category")
+    tagged = pages_ops.tag_listings(_pages(spark, data_dir), _catalog(spark, data_dir))
+    return tagged.select("page_id", "card_pos", "source", "category")
 
 
 def next_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -417,7 +425,8 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def harvest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages_ops.harvest_counts(pages_to_records(spark, data_dir), _pages(spark, data_dir))
+    records = pages_ops.pages_to_records(_pages(spark, data_dir), _catalog(spark, data_dir), keep_columns=["page_num"])
+    return pages_ops.harvest_counts(records)
 
 
 def crawl_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Both operators first reduce the column to its minimum, maximum, count and
 standard deviation (one global aggregate, exactly one row, safe to broadcast)
-and work on the values from there; nothing is collected to the driver.
+and sum up the values in cells from there; nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -48,30 +48,53 @@ def histogram(df: DataFrame, column: str = "price", bins: int = 40) -> DataFrame
             .orderBy("bin"))
 
 
+def _hermite(order: int) -> list[list[float]]:
+    """Coefficients, by rising power, of the polynomials He_0 to He_(order - 1), each over its factorial."""
+    rows = [[1.0], [0.0, 1.0]]
+    for p in range(1, order - 1):
+        longer = [0.0, *rows[p]]
+        rows.append([c - (p * rows[p - 1][k] if k < p else 0.0) for k, c in enumerate(longer)])
+    return [[c / math.factorial(p) for c in row] for p, row in enumerate(rows[:order])]
+
+
 def density_curve(df: DataFrame, column: str = "price", points: int = 200, bins: int = 40) -> DataFrame:
     """Gaussian kernel density on ``points`` evenly spaced points, in counts per bin.
 
-    Bandwidth follows Scott's rule, h = s n^(-1/5).  Values are first reduced
-    to (value, count) pairs; each pair then contributes to every grid point
-    (a fixed fan-out of ``points``), and the contributions are summed per
-    point with map-side partial aggregation.
+    Bandwidth follows Scott's rule, h = s n^(-1/5).  Values are summed up in
+    cells of an eighth of h: their number and the first powers of their
+    distances from the middle.  A series in Hermite polynomials gives the
+    density that a cell adds at any point, to about ten digits, so the work
+    after the first aggregation doesn't grow with the number of values.  Points
+    further than 8 h from a cell get nothing from it.
     """
-    v = F.col(column).cast("double")
-    values = df.select(v.alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
-    stats = values.agg(F.min("v").alias("_a"), F.max("v").alias("_b"), F.count(F.lit(1)).alias("_n"),
-                       F.stddev_samp("v").alias("_s"))
-    stats = (stats.filter((F.col("_n") >= 2) & (F.col("_s") > 0))
-             .withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
-             .withColumn("_w", (F.col("_b") - F.col("_a")) / bins))
-    pairs = values.groupBy("v").agg(F.count(F.lit(1)).alias("_c"))
-    x = F.col("_a") + F.col("point") * (F.col("_b") - F.col("_a")) / (points - 1)
-    kernel = F.col("_c") * F.exp(-F.pow(F.col("x") - F.col("v"), 2) / (2 * F.pow(F.col("_h"), 2)))
-    contrib = (pairs.crossJoin(F.broadcast(stats))
-               .select("v", "_c", "_a", "_b", "_h", "_w",
-                       F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-               .withColumn("x", x))
-    norm = F.col("_w") / (F.col("_h") * math.sqrt(2 * math.pi))
-    return (contrib.groupBy("point").agg(F.first("x").alias("x"), F.sum(kernel).alias("_k"),
-                                         F.first(norm).alias("_norm"))
-            .select(F.col("point").cast("int").alias("point"), "x", (F.col("_k") * F.col("_norm")).alias("density"))
-            .orderBy("point"))
+    order, reach, cells = 8, 8, 8
+    v, h = F.col("v"), F.col("_h")
+    values = df.select(F.col(column).cast("double").alias("v")).filter(v.isNotNull() & ~F.isnan("v"))
+    stats = values.agg(F.min("v").alias("_a"), F.max("v").alias("_b"), F.count(F.lit(1)).alias("_n"), F.stddev_samp("v").alias("_s"))
+    stats = F.broadcast(
+        stats.filter((F.col("_n") >= 2) & (F.col("_s") > 0))
+        .withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
+        .withColumn("_step", (F.col("_b") - F.col("_a")) / (points - 1)))
+
+    middle = F.col("_a") + (F.col("cell") + 0.5) * h / cells
+    placed = values.crossJoin(stats).withColumn("cell", F.floor((v - F.col("_a")) / h * cells))
+    apart = placed.select("cell", ((v - middle) / h).alias("d"))
+    summed = apart.groupBy("cell").agg(*[F.sum(F.pow("d", F.lit(p))).alias(f"m{p}") for p in range(order)]).crossJoin(stats)
+
+    place = (middle - F.col("_a")) / F.col("_step")
+    near = F.sequence(
+        F.greatest(F.lit(0), F.ceil(place - reach * h / F.col("_step"))).cast("int"),
+        F.least(F.lit(points - 1), F.floor(place + reach * h / F.col("_step"))).cast("int"))
+    near = F.when(F.ceil(place - reach * h / F.col("_step")) <= F.floor(place + reach * h / F.col("_step")), near)
+    met = summed.withColumn("point", F.explode(near)).withColumn("t", (F.col("_a") + F.col("point") * F.col("_step") - middle) / h)
+    series, terms = _hermite(order), F.lit(0.0)
+    for power in reversed(range(order)):
+        factor = sum((F.col(f"m{p}") * series[p][power] for p in range(power, order) if series[p][power]), F.lit(0.0))
+        terms = terms * F.col("t") + factor
+    added = met.groupBy("point").agg(F.sum(terms * F.exp(-F.col("t") * F.col("t") / 2)).alias("_k"))
+
+    grid = df.sparkSession.range(points).select(F.col("id").cast("int").alias("point")).crossJoin(stats)
+    scale = (F.col("_b") - F.col("_a")) / bins / (h * math.sqrt(2 * math.pi))
+    density = F.greatest(F.coalesce("_k", F.lit(0.0)), F.lit(0.0)) * scale
+    return (grid.join(added, "point", "left")
+            .select("point", (F.col("_a") + F.col("point") * F.col("_step")).alias("x"), density.alias("density")).orderBy("point"))

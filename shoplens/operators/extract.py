@@ -14,7 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 from urllib.parse import urljoin
 
 import pyarrow as pa
@@ -171,6 +172,10 @@ def register_typing(source: str, typing: Callable[[], "CardTyping"]) -> None:
     _TYPINGS[source.lower()] = typing
 
 
+def layout_of(source: str) -> Layout | None:
+    return _LAYOUTS.get(source.lower())
+
+
 def registered_sources() -> list[str]:
     return sorted(set(_LAYOUTS) & set(_TYPINGS))
 
@@ -179,7 +184,7 @@ _PARSED = "shop string, cards array<map<string, array<string>>>, next_url string
 _ARROW_PARSED = (pa.string(), pa.list_(pa.map_(pa.string(), pa.list_(pa.string()))), pa.string(), pa.string())
 
 
-def _parse(layout: Layout | None, url: str | None, html: str | None) -> tuple[list, str | None, str | None]:
+def parse_page(layout: Layout | None, url: str | None, html: str | None) -> tuple[list, str | None, str | None]:
     """Cards, next-page link and error of one page."""
     if layout is None:
         return [], None, None
@@ -203,7 +208,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         for batch in batches:
             shops = [None if s is None else s.lower() for s in batch.column("source").to_pylist()]
             urls, markup = batch.column("url").to_pylist(), batch.column("html").to_pylist()
-            read = [_parse(layouts.get(s), u, h) for s, u, h in zip(shops, urls, markup)]
+            read = [parse_page(layouts.get(s), u, h) for s, u, h in zip(shops, urls, markup)]
             made = [shops, *([r[i] for r in read] for i in range(3))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(c) for c in kept] + [pa.array(v, t) for v, t in zip(made, _ARROW_PARSED)],
@@ -296,12 +301,8 @@ def type_cards(cards: DataFrame, sources: list[str] | None = None, keep_columns:
     parse behind them) are read once whatever the number of shops.
     ``keep_columns`` names columns of the page to return with each row.
     """
-    shops = sources if sources is not None else registered_sources()
-    typings = {shop: _TYPINGS[shop]() for shop in shops}
+    typings = _typings(sources)
     shop = F.col("shop")
-    keep = F.lit(False)
-    for name, t in typings.items():
-        keep = keep | ((shop == name) & F.coalesce(t.keep, F.lit(False)))
     outputs = []
     for column, dtype in _OUTPUT_TYPES:
         expr = None
@@ -309,4 +310,14 @@ def type_cards(cards: DataFrame, sources: list[str] | None = None, keep_columns:
             value = getattr(t, column).cast(dtype)
             expr = F.when(shop == name, value) if expr is None else expr.when(shop == name, value)
         outputs.append((expr if expr is not None else F.lit(None).cast(dtype)).alias(column))
-    return cards.filter(keep).select("page_id", "card_pos", *keep_columns, *outputs)
+    return cards.filter(is_listing(sources)).select("page_id", "card_pos", *keep_columns, *outputs)
+
+
+def _typings(sources: list[str] | None) -> dict[str, CardTyping]:
+    return {shop: _TYPINGS[shop]() for shop in (registered_sources() if sources is None else sources)}
+
+
+def is_listing(sources: list[str] | None = None) -> Column:
+    """Whether a card, given as ``shop`` and ``texts``, becomes a listing."""
+    met = [(F.col("shop") == name) & F.coalesce(t.keep, F.lit(False)) for name, t in _typings(sources).items()]
+    return reduce(or_, met, F.lit(False))

@@ -15,22 +15,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.operators.extract import card_texts, parse_pages, registered_sources, type_cards
+from shoplens.operators.extract import card_texts, is_listing, parse_pages, registered_sources, type_cards
 from shoplens.operators.joins import broadcast_if_small
+from shoplens.operators.markers import BIDLANE_CHALLENGE_MARKERS, BIDLANE_CHALLENGE_URL_PART, MARKETA_CHALLENGE_MARKERS
 from shoplens.session import cut_lineage
 
-# Page text that marks a robot check instead of results.
-MARKETA_CHALLENGE_MARKERS = (  # matched case-sensitively
-    "Type the characters you see in this image",
-    "/captcha/",
-    "enter the characters as they are shown in the image",
-)
-BIDLANE_CHALLENGE_MARKERS = (  # matched against the lower-cased page
-    "detected unusual traffic",
-    "please verify you are a human",
-)
-BIDLANE_CHALLENGE_URL_PART = "/challenge?"
-
 # Shops that page by URL parameter rather than by following links.
 URL_PAGED_SHOPS = ("circuitdepot",)
 UNKNOWN_CATEGORY = "unknown"
@@ -118,55 +107,55 @@ def extract_registered(pages: DataFrame) -> DataFrame:
     return extract_cards(pages)
 
 
-def tag_listings(rows: DataFrame, pages: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Attach the page's shop and resolved category to extracted rows."""
-    info = resolve_category(pages.select("page_id", "source", "category", "url"), catalog) \
-        .select("page_id", "source", F.col("resolved_category").alias("category"))
-    return rows.join(info, "page_id", "inner")
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """Parse all pages, one row each; unusable pages and those of unknown shops have no cards."""
+    state = page_state(pages)
+    return parse_pages(state.withColumn("html", F.when(F.col("state") == "ok", F.col("html"))))
+
+
+def tag_listings(pages: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Extracted rows with the shop and resolved category of their page."""
+    return tagged_rows(parsed_ok_pages(resolve_category(pages, catalog)))
 
 
-def page_listing_counts(pages: DataFrame, rows: DataFrame) -> DataFrame:
-    """Listings per page (0 for pages that gave none or were unusable)."""
-    counts = rows.groupBy("page_id").agg(F.count(F.lit(1)).alias("listings"))
-    return pages.select("page_id").join(counts, "page_id", "left") \
-        .select("page_id", F.coalesce("listings", F.lit(0)).cast("bigint").alias("listings"))
+def page_yields(parsed: DataFrame, *columns: str) -> DataFrame:
+    """Per parsed page its number of ``listings``, 0 included, and the given columns of the page."""
+    cards = parsed.select("page_id", "shop", *columns, F.explode_outer("cards").alias("texts"))
+    kept = [F.first(c).alias(c) for c in columns]
+    return cards.groupBy("page_id").agg(*kept, F.count_if(F.col("texts").isNotNull() & is_listing()).alias("listings"))
 
 
-def pages_until_empty(pages: DataFrame, catalog: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+def pages_until_empty(pages: DataFrame, catalog: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Mark the pages a crawl really used: within the shop's page limit and not
-    after a page (same crawl, shop and category) that yielded no listings."""
-    if rows is None:
-        rows = extract_registered(pages)
-    base = resolve_category(pages.select("page_id", "crawl_id", "source", "category", "url", "page_num"), catalog)
-    counted = base.join(page_listing_counts(pages, rows), "page_id", "left") \
-        .join(broadcast_if_small(source_limits(catalog)), "source", "left")
+    after a page (same crawl, shop and category) that yielded no listings.
+
+    ``parsed`` has all pages after ``resolve_category`` and ``parsed_pages``,
+    if they are at hand.
+    """
+    if parsed is None:
+        parsed = parsed_pages(resolve_category(pages, catalog))
+    counted = page_yields(parsed, "crawl_id", "source", "resolved_category", "page_num")
+    counted = counted.join(broadcast_if_small(source_limits(catalog)), "source", "left")
     earlier = (Window.partitionBy("crawl_id", "source", "resolved_category").orderBy("page_num")
                .rangeBetween(Window.unboundedPreceding, -1))
-    empty_before = F.sum(F.when(F.col("listings") == 0, 1).otherwise(0)).over(earlier)
-    used = (F.col("page_num") <= F.col("max_pages")) & (F.coalesce(empty_before, F.lit(0)) == 0)
+    empty_before = F.coalesce(F.max(F.col("listings") == 0).over(earlier), F.lit(False))
+    used = (F.col("page_num") <= F.col("max_pages")) & ~empty_before
     return counted.select("page_id", "crawl_id", "source", F.col("resolved_category").alias("category"),
-                          "page_num", F.coalesce("listings", F.lit(0)).cast("bigint").alias("listings"),
-                          F.coalesce(used, F.lit(False)).alias("used"))
+                          "page_num", "listings", F.coalesce(used, F.lit(False)).alias("used"))
 
 
-def next_page_links(pages: DataFrame, catalog: DataFrame, parsed: DataFrame | None = None,
-                    rows: DataFrame | None = None) -> DataFrame:
-    """Resolved next-page link of each usable page below its shop's page limit.
+def next_page_links(pages: DataFrame, catalog: DataFrame, *columns: str) -> DataFrame:
+    """Resolved next-page link of each usable page below its shop's page limit, with the given columns of the page.
 
     Links of a shop that needs listings on the page (nestegg) count only when
     the page gave at least one row.
     """
-    if parsed is None:
-        parsed = parsed_ok_pages(pages)
-    if rows is None:
-        rows = type_cards(card_texts(parsed))
-    counts = rows.groupBy("page_id").agg(F.count(F.lit(1)).alias("_rows"))
-    info = pages.select("page_id", "source", "page_num").join(broadcast_if_small(source_limits(catalog)), "source")
-    links = (parsed.filter(F.col("next_url").isNotNull()).select("page_id", "shop", "next_url")
-             .join(info, "page_id").join(counts, "page_id", "left"))
-    needs_rows = F.col("shop") == "nestegg"
-    keep = (F.col("page_num") < F.col("max_pages")) & (~needs_rows | (F.coalesce("_rows", F.lit(0)) > 0))
-    return links.filter(keep).select("page_id", "next_url")
+    linked = parsed_ok_pages(pages).where(F.col("next_url").isNotNull())
+    found = page_yields(linked, "source", "page_num", "next_url", *columns)
+    found = found.join(broadcast_if_small(source_limits(catalog)), "source")
+    needs_rows = F.lower("source") == "nestegg"
+    keep = (F.col("page_num") < F.col("max_pages")) & (~needs_rows | (F.col("listings") > 0))
+    return found.filter(keep).select("page_id", "next_url", *columns)
 
 
 def parse_report(parsed: DataFrame) -> DataFrame:
@@ -176,34 +165,36 @@ def parse_report(parsed: DataFrame) -> DataFrame:
 
 
 def pages_to_records(pages: DataFrame, catalog: DataFrame, checkpoint: bool = True,
-                     report_path: str | None = None) -> DataFrame:
+                     report_path: str | None = None, keep_columns: Sequence[str] = ()) -> DataFrame:
     """Tagged listing records from usable pages that the crawl really used.
 
     The parsed cards are materialised once (in the shared checkpoint folder)
     because both the page-use decision and the final rows read them.  With
     ``report_path``, a per-page parse report (see ``parse_report``) is written
-    there as Parquet.
+    there as Parquet.  ``keep_columns`` names further columns of the page to
+    return with each row.
     """
-    parsed = parsed_ok_pages(resolve_category(pages, catalog))
+    parsed = parsed_pages(resolve_category(pages, catalog))
     if checkpoint:
         parsed = cut_lineage(parsed)
     if report_path:
-        parse_report(parsed).write.mode("overwrite").parquet(report_path)
-    rows = tagged_rows(parsed)
-    use = pages_until_empty(pages, catalog, rows).filter(F.col("used")).select("page_id")
+        usable = parsed.where((F.col("state") == "ok") & F.col("shop").isin(*registered_sources()))
+        parse_report(usable).write.mode("overwrite").parquet(report_path)
+    rows = tagged_rows(parsed, keep_columns)
+    use = pages_until_empty(pages, catalog, parsed).filter(F.col("used")).select("page_id")
     return rows.join(use, "page_id", "left_semi")
 
 
-def tagged_rows(parsed: DataFrame) -> DataFrame:
+def tagged_rows(parsed: DataFrame, keep_columns: Sequence[str] = ()) -> DataFrame:
     """Listing rows of parsed pages with the shop, category and time of their page.
 
     ``parsed`` carries its pages' columns, ``resolved_category`` among them, so
     nothing is joined back.
     """
-    rows = type_cards(card_texts(parsed), keep_columns=["source", "resolved_category", "fetched_at"])
+    rows = type_cards(card_texts(parsed), keep_columns=["source", "resolved_category", "fetched_at", *keep_columns])
     return rows.select(
         "page_id", "card_pos", "source", F.col("resolved_category").alias("category"), "title", "price", "rating",
-        "review_count", "url", "img_url", F.col("fetched_at").cast("timestamp_ntz").alias("scraped_at"))
+        "review_count", "url", "img_url", F.col("fetched_at").cast("timestamp_ntz").alias("scraped_at"), *keep_columns)
 
 
 def failed_shops(parsed: DataFrame) -> DataFrame:
@@ -248,10 +239,9 @@ def union_sources(pages: DataFrame, catalog: DataFrame, failures_path: str | Non
     return tagged_rows(parsed)
 
 
-def harvest_counts(records: DataFrame, pages: DataFrame) -> DataFrame:
+def harvest_counts(records: DataFrame) -> DataFrame:
     """Rows and distinct pages per (source, category, page_num) with roll-up subtotals."""
-    with_num = records.join(pages.select("page_id", "page_num"), "page_id", "inner")
-    return (with_num.rollup("source", "category", "page_num")
+    return (records.rollup("source", "category", "page_num")
             .agg(F.count(F.lit(1)).alias("listings"), F.count_distinct("page_id").alias("pages"))
             .select("source", "category", F.col("page_num").cast("int"), "listings", "pages"))
 
@@ -265,45 +255,37 @@ def infer_category(records: DataFrame, catalog: DataFrame) -> DataFrame:
     return _with_entries(records, catalog, F.col("path")).select("id", "source", "url", category.alias("category"))
 
 
-def crawl_reach(pages: DataFrame, catalog: DataFrame, links: DataFrame | None = None) -> DataFrame:
+def crawl_reach(pages: DataFrame, catalog: DataFrame) -> DataFrame:
     """Pages each crawl reaches from its start pages by following next-page
     links, with the smallest depth; never deeper than the shop's page limit.
 
-    Breadth-first: each round joins the newest frontier to its links and the
-    links to the crawl's pages.  The reached set is checkpointed every round
-    so the plan does not grow with the depth.
+    Pages of one crawl with the same URL are one node.  The links between nodes
+    are prepared once.  Each round doubles the length of the jumps: all nodes
+    reached so far jump, then two jumps in a row become one.  So the rounds
+    grow with the logarithm of the page limit.
     """
-    if links is None:
-        links = next_page_links(pages, catalog)
-    # Every round joins the links; materialise them once so pages are parsed once.
-    links = cut_lineage(links)
-    limits = broadcast_if_small(source_limits(catalog))
-    stored = pages.select("page_id", "crawl_id", "source", "url", "page_num")
+    at = ["crawl_id", "url"]
     starts = broadcast_if_small(page_urls(catalog).select(
         F.col("source").alias("_src"), F.col("url").alias("_url"), F.col("page_num").alias("_pn")))
-    at_start = stored.join(starts, (stored["source"] == starts["_src"]) & (stored["url"] == starts["_url"]) &
-                           ((starts["_pn"] == 1) | (stored["page_num"] == starts["_pn"])), "left_semi")
-    frontier = cut_lineage(at_start.select("page_id", "crawl_id", "source", F.lit(1).alias("depth")).distinct())
-    levels = [frontier]
-    max_depth = source_limits(catalog).agg(F.max("max_pages")).first()[0] or 0
-    targets = stored.select(F.col("page_id").alias("_pid"), F.col("crawl_id").alias("_cid"),
-                            F.col("url").alias("_u"), F.col("source").alias("_s"))
-    for depth in range(2, max_depth + 1):
-        nxt = (frontier.join(limits, "source").filter(F.col("max_pages") >= depth)
-               .join(links, "page_id").select("crawl_id", "next_url").distinct())
-        found = (nxt.join(targets, (nxt["crawl_id"] == targets["_cid"]) & (nxt["next_url"] == targets["_u"]))
-                 .select(F.col("_pid").alias("page_id"), F.col("_cid").alias("crawl_id"),
-                         F.col("_s").alias("source")).distinct())
-        seen = levels[0].select("page_id")
-        for level in levels[1:]:
-            seen = seen.unionByName(level.select("page_id"))
-        # Each level is a checkpointed leaf, so the plan stays flat as depth grows.
-        new = cut_lineage(found.join(seen, "page_id", "left_anti").withColumn("depth", F.lit(depth)))
-        if new.isEmpty():
-            break
-        levels.append(new)
-        frontier = new
-    reached = levels[0]
-    for level in levels[1:]:
-        reached = reached.unionByName(level)
-    return reached.select("page_id", "crawl_id", F.col("depth").cast("int"))
+    stored = pages.select("page_id", "crawl_id", "source", "url", "page_num")
+    first = stored.join(starts, (F.col("source") == F.col("_src")) & (F.col("url") == F.col("_url")) &
+                        ((F.col("_pn") == 1) | (F.col("page_num") == F.col("_pn"))), "left_semi").select(*at, F.lit(True).alias("start"))
+    sources = stored.groupBy(*at).agg(F.min("page_id").alias("node"), F.min("source").alias("source"))
+    nodes = cut_lineage(sources.join(first.distinct(), at, "left").join(broadcast_if_small(source_limits(catalog)), "source"))
+
+    links = next_page_links(pages, catalog, *at).select(*at, F.col("next_url"))
+    targets = nodes.select("crawl_id", F.col("url").alias("next_url"), F.col("node").alias("to"))
+    jumps = cut_lineage(links.join(nodes.select(*at, "node"), at).join(targets, ["crawl_id", "next_url"]).select("node", "to").distinct())
+    limits = nodes.select("node", "max_pages")
+    reached = nodes.where("start and max_pages >= 1").select("node", F.lit(1).alias("depth"))
+    length, deepest = 1, source_limits(catalog).agg(F.max("max_pages")).first()[0] or 0
+    while length < deepest:
+        further = reached.join(jumps, "node").select(F.col("to").alias("node"), (F.col("depth") + length).alias("depth"))
+        further = further.join(limits, "node").where("depth <= max_pages").select("node", "depth")
+        reached = cut_lineage(reached.union(further).groupBy("node").agg(F.min("depth").alias("depth")))
+        length *= 2
+        if length < deepest:
+            onward = jumps.select(F.col("node").alias("to"), F.col("to").alias("next"))
+            jumps = cut_lineage(jumps.join(onward, "to").select("node", F.col("next").alias("to")).distinct())
+    found = nodes.join(reached, "node").select(*at, "depth")
+    return stored.join(found, at).select("page_id", "crawl_id", F.col("depth").cast("int"))

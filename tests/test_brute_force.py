@@ -17,7 +17,7 @@ def test_density_curve_matches_numpy(spark, sf0001):
     a, b, n, s = x.min(), x.max(), len(x), x.std(ddof=1)
     h, w = s * n ** (-0.2), (b - a) / 40
     assert len(got) == 200
-    for r in got[::17]:
+    for r in got:
         xi = a + r.point * (b - a) / 199
         dens = w * np.exp(-((xi - x) ** 2) / (2 * h * h)).sum() / (h * math.sqrt(2 * math.pi))
         assert math.isclose(r.x, xi, rel_tol=1e-9)

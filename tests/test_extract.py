@@ -141,7 +141,7 @@ def test_page_status_and_links(spark):
 
 def test_tagging_and_use(spark):
     p, c = _pages(spark), _catalog(spark)
-    tagged = {r.page_id: r.category for r in pages.tag_listings(pages.extract_registered(p), p, c).collect()}
+    tagged = {r.page_id: r.category for r in pages.tag_listings(p, c).collect()}
     assert tagged[4] == "laptops"
     used = {r.page_id: (r.listings, r.used) for r in pages.pages_until_empty(p, c).collect()}
     assert used[1] == (3, True) and used[6] == (0, True)
