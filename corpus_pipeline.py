@@ -15,13 +15,19 @@ from shoplens.session import new_run_dir
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the quality rules and read like trusted text."""
+    """Documents that pass the quality rules and read like trusted text.
+
+    NULL and empty texts fail.  Repeated rows are judged alike and all stay or go.
+    """
     ratios = quality.fit_ratios(docs, table(spark, data_dir, "labels"))
-    return quality.score_quality(docs, ratios).where("kept").select(*docs.columns)
+    # Other columns step aside, so that none is taken for a figure of the rules.
+    aside = [c if c in ("doc_id", "text") else f"column {i}" for i, c in enumerate(docs.columns)]
+    kept = quality.score_quality(docs.toDF(*aside), ratios).where("kept")
+    return kept.select(*(F.col(f"`{name}`").alias(c) for name, c in zip(aside, docs.columns, strict=True)))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without lines that an earlier one has already."""
+    """Documents without lines that an earlier one has already; one left without any line stays, with an empty text."""
     cleaned = lines.drop_repeated_lines(docs)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -29,7 +35,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates; documents without words form one group."""
     return simhash.keep_first_documents(docs)
 
 

@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.rows import add_columns, table, texts
+from shoplens.llm.rows import add_columns, small_steps, table, texts
 from shoplens.session import ship_package
 
 RUN_BYTES = 4
@@ -132,7 +132,7 @@ def fit_ratios(docs: DataFrame, labels: DataFrame, most: int = TRUSTED_DOCUMENTS
 
     def count(batches):
         trusted, raw = np.zeros(BUCKETS, dtype=np.int64), np.zeros(BUCKETS, dtype=np.int64)
-        for batch in batches:
+        for batch in small_steps(batches):
             documents = [_padded(t) for t in texts(batch)]
             known = np.isin(np.array([-1 if i is None else i for i in batch.column("doc_id").to_pylist()]), trusted_ids.value)
             known &= batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)

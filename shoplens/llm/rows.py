@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -18,6 +18,15 @@ from shoplens.session import new_run_dir, ship_package
 STEP_ROWS = 500
 
 
+def small_steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of ``STEP_ROWS``; afterwards unused memory goes back, as the process waits for further tasks."""
+    for whole in batches:
+        for first in range(0, len(whole), STEP_ROWS):
+            yield whole.slice(first, STEP_ROWS)
+        del whole
+    pa.default_memory_pool().release_unused()
+
+
 def add_columns(
     df: DataFrame, make: Callable[[pa.RecordBatch], Sequence], outputs: str, keep: Sequence[str] | None = None
 ) -> DataFrame:
@@ -34,7 +43,7 @@ def add_columns(
     types = to_arrow_schema(made).types
 
     def run(batches):
-        for batch in (whole.slice(first, STEP_ROWS) for whole in batches for first in range(0, len(whole), STEP_ROWS)):
+        for batch in small_steps(batches):
             values = make(batch)
             arrays = [batch.column(c) for c in kept]
             arrays += [v if isinstance(v, pa.Array) else pa.array(v, type=t) for v, t in zip(values, types, strict=True)]
