@@ -14,8 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.rows import add_columns, small_steps, table, texts
-from shoplens.session import ship_package
+from shoplens.llm.rows import add_columns, prepare_python, small_steps, table, texts
 
 RUN_BYTES = 4
 BUCKETS = 2**16
@@ -143,7 +142,7 @@ def fit_ratios(docs: DataFrame, labels: DataFrame, most: int = TRUSTED_DOCUMENTS
             [pa.array(used.astype(np.int32)), pa.array(trusted[used]), pa.array(raw[used])], names=["bucket", "trusted", "raw"]
         )
 
-    ship_package(spark)
+    prepare_python(spark)
     counted = docs.select("doc_id", "text").mapInArrow(count, "bucket int, trusted long, raw long")
     sums = counted.groupBy("bucket").agg(F.sum("trusted").alias("trusted"), F.sum("raw").alias("raw")).toPandas()
     trusted, raw = np.zeros(BUCKETS), np.zeros(BUCKETS)

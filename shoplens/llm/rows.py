@@ -14,8 +14,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from shoplens.session import new_run_dir, ship_package
 
 
-# Rows that a task works on at once.
-STEP_ROWS = 500
+# Rows that a task works on at once, and bytes that Spark hands to Python at once.
+STEP_ROWS, BATCH_BYTES = 500, 4 * 2**20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_python(spark: SparkSession) -> None:
+    """Ship the package to Python tasks, and have the session pass them texts in batches of a few megabytes.
+
+    Spark's own bound is 64 MB, of which each task holds several copies.
+    """
+    ship_package(spark)
+    spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
 
 
 def small_steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,7 +59,7 @@ def add_columns(
             arrays += [v if isinstance(v, pa.Array) else pa.array(v, type=t) for v, t in zip(values, types, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
 
-    ship_package(df.sparkSession)
+    prepare_python(df.sparkSession)
     return df.mapInArrow(run, schema)
 
 
