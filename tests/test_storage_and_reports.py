@@ -177,3 +177,12 @@ def test_reset_leaves_the_seeds_of_a_table_alone(spark, tmp_path):
     assert table.read().count() == 4
     table.reset()
     assert table.read().count() == 0 and spark.read.parquet(f"{tmp_path}/seed").count() == 4
+
+
+def test_batch_named_again_keeps_its_rows(spark, tmp_path):
+    raw = ListingTable(spark, f"{tmp_path}/raw")
+    ingest.ingest_records(_records(spark, [_rec(1, "a")]), raw, TS, batch="monday")
+    for _ in range(2):
+        added, _ = ingest.ingest_records(_records(spark, [_rec(2, "a"), _rec(3, "b")]), raw, TS, batch="tuesday")
+        assert [r.id for r in added.collect()] == [3]
+    assert sorted(r.id for r in raw.read().collect()) == [1, 3]
