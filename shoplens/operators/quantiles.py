@@ -32,6 +32,8 @@ def with_ranks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     group without values is not lost, but have ``n`` 0.  The result is stored
     up to the ranks' last step and may be read several times.
     """
+    if not keys:  # All values are one group.
+        keys, counts = ["_group"], counts.withColumn("_group", F.lit(0))
     counts = counts.withColumn("n", F.when(F.col("value").isNull(), 0).otherwise(F.col("n")))
     dealt = cut_lineage(counts.repartitionByRange(*keys, "value").withColumn("_part", F.spark_partition_id()))
     chunk = F.struct(*keys, "_part")
@@ -43,7 +45,7 @@ def with_ranks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     offsets = sums.select(chunk.alias("_chunk"), before.alias("_before"), total.alias("total"), mean.alias("mean"))
     inside = F.sum("n").over(Window.partitionBy(*keys, "_part").orderBy("value")) - F.col("n")
     ranked = dealt.select("*", chunk.alias("_chunk"), inside.alias("_inside")).join(offsets, "_chunk")
-    return ranked.withColumn("rank", F.col("_before") + F.col("_inside")).drop("_chunk", "_part", "_before", "_inside")
+    return ranked.withColumn("rank", F.col("_before") + F.col("_inside")).drop("_chunk", "_part", "_before", "_inside", "_group")
 
 
 def quantile(q: float) -> Column:
