@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.llm.bpe import built
-from shoplens.llm.rows import table, texts
+from shoplens.llm.rows import prepare_python, small_steps, table, texts
 from shoplens.llm.tokens import RankEncoder, rank_file
-from shoplens.session import ship_package
+from shoplens.session import new_run_dir
 
 SEQUENCE_LENGTH = 2048
 BLOCK_TOKENS = 2_000_000
@@ -121,7 +121,7 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = built(RankEncoder, ranks)
         ids, tokens, size = [], [], 0
-        for batch in batches:
+        for batch in small_steps(batches):
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts(batch), strict=True):
                 ids.append(doc_id)
                 tokens.append(np.frombuffer(encoder.encode_plain(text), dtype=np.int32))
@@ -132,15 +132,20 @@ def pack_documents(
         if ids:
             yield pack_block(ids, tokens, length, padding)
 
-    ship_package(docs.sparkSession)
+    prepare_python(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(pack, PACKED)
 
 
 def write_packed(packed: DataFrame, path: str) -> None:
-    """Store packed sequences as Parquet; every part file is a slice of the matrix."""
-    packed.write.parquet(path)
+    """Store packed sequences as Parquet; every part file is a slice of the matrix.
+
+    Spark commits whole part files, so a repeated task leaves no rows twice.
+    """
+    packed.write.option("compression", "zstd").parquet(path)
 
 
 def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents of a data folder as packed training sequences."""
-    return pack_documents(table(spark, data_dir, "documents"), rank_file(spark))
+    """Write all documents of a data folder as packed training sequences, and return the stored rows."""
+    path = new_run_dir(spark, "packed")
+    write_packed(pack_documents(table(spark, data_dir, "documents"), rank_file(spark)), path)
+    return spark.read.parquet(path)

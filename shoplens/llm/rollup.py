@@ -71,14 +71,16 @@ class TokenTotals:
         return stored.groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
 
 
-def count_tokens(docs: DataFrame, ranks, keep: list[str] | None = None) -> DataFrame:
-    """``docs`` with ``n_tokens`` of each whole text (NULL or empty: 0)."""
+def count_tokens(
+    docs: DataFrame, ranks, keep: list[str] | None = None, column: str = "text", count: str = "n_tokens"
+) -> DataFrame:
+    """``docs`` with the number of tokens of each whole text in ``column`` (NULL or empty: 0), named ``count``."""
 
     def make(batch):
         encoder = built(RankEncoder, ranks)
-        return [[len(encoder.encode_plain(t)) // 4 for t in texts(batch)]]
+        return [[len(encoder.encode_plain(t)) // 4 for t in texts(batch, column)]]
 
-    return add_columns(docs, make, "n_tokens long", keep)
+    return add_columns(docs, make, f"{count} long", keep)
 
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:

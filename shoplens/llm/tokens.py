@@ -1,4 +1,4 @@
-"""Fast token ids for jobs that only need some exact tokenizer: a rank file and a memory of words."""
+"""Token ids from a rank file, for jobs that only need some exact tokenizer."""
 
 from __future__ import annotations
 
@@ -10,24 +10,24 @@ import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from shoplens.llm.bpe import WORDS, WordwiseEncoder
+from shoplens.llm.bpe import WORDS
 from shoplens.llm.rows import broadcast_file
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
-class RankEncoder(WordwiseEncoder):
+class RankEncoder:
     """Encodes text with a rank file; special tokens are ordinary text."""
 
     def __init__(self, ranks: bytes):
-        super().__init__()
         pairs = map(bytes.split, ranks.splitlines())
         self._library = tiktoken.Encoding(
             "ranks", pat_str=WORDS.pattern, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={}
         )
 
-    def encode_piece(self, piece: str) -> bytes:
-        return np.array(self._library.encode_ordinary(piece), dtype=np.int32).tobytes()
+    def encode_plain(self, text: str) -> bytes:
+        """32-bit token ids of the whole text."""
+        return np.array(self._library.encode_ordinary(text), dtype=np.int32).tobytes()
 
 
 def rank_file(spark: SparkSession, path: str | None = None) -> Broadcast:
