@@ -20,6 +20,8 @@ HIDDEN = 16
 EXAMPLES = 2_400
 EPOCHS = 8
 BATCH = 48
+# Places for blocks, padding included, that are worked on at once; a longer page is run alone.
+MOST_PLACES = 2**15
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -140,11 +142,13 @@ class BlockLabeller:
                         value -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-7)
 
     def probabilities(self, pages: list[np.ndarray]) -> list[np.ndarray]:
-        """For each page one number per block; pages of similar length are run together."""
+        """For each page one number per block; pages of similar length are run together, within ``MOST_PLACES``."""
         found = [np.empty(0, dtype=np.float32)] * len(pages)
         order = [int(i) for i in np.argsort([len(p) for p in pages], kind="stable") if len(pages[i])]
-        for first in range(0, len(order), 4 * BATCH):
-            part = order[first : first + 4 * BATCH]
+        while order:
+            # The longest page left decides how many fit beside it.
+            together = min(4 * BATCH, max(1, MOST_PLACES // len(pages[order[-1]])))
+            part, order = order[-together:], order[:-together]
             _, guess = self._run(*_padded([pages[i] for i in part]))
             for column, i in enumerate(part):
                 found[i] = guess[: len(pages[i]), column]

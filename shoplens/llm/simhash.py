@@ -22,6 +22,8 @@ from shoplens.session import cut_lineage
 WORDS_PER_SHINGLE = 4
 MOST_BITS = 4
 SEED = 42
+# Shingles whose bits are added up at once.
+SUMMED = 2**16
 # Cells with more points than this are searched through common neighbours instead of pairs.
 PAIRED_POINTS = 4096
 # The lower bit of each segment in one half.
@@ -38,10 +40,12 @@ def fingerprint(text: str, words_per_shingle: int = WORDS_PER_SHINGLE) -> int:
     last = ends[words_per_shingle - 1 :] - 1 if len(words) >= words_per_shingle else ends[-1:] - 1
     starts = np.concatenate([[0], ends])[: len(last)]
     digest = xxhash.xxh64_intdigest
-    hashes = [digest(joined[a:b], SEED) for a, b in zip(starts.tolist(), last.tolist(), strict=True)]
-    bits = np.unpackbits(np.array(hashes, dtype=">u8").view(np.uint8).reshape(-1, 8), axis=1)
-    set_bits = 2 * bits.sum(axis=0, dtype=np.int64) > len(hashes)
-    return int(np.packbits(set_bits).view(">i8")[0])
+    total = np.zeros(64, dtype=np.int64)
+    for at in range(0, len(last), SUMMED):
+        ranges = zip(starts[at : at + SUMMED].tolist(), last[at : at + SUMMED].tolist(), strict=True)
+        hashes = np.array([digest(joined[a:b], SEED) for a, b in ranges], dtype=">u8")
+        total += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int64)
+    return int(np.packbits(2 * total > len(last)).view(">i8")[0])
 
 
 def add_fingerprints(

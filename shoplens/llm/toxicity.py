@@ -22,6 +22,7 @@ HASH_BITS = 20
 BIAS = 2**HASH_BITS
 TRAINING_DOCUMENTS = 12_000
 EPOCHS = 3
+UNTAUGHT_BIAS = -3.0
 PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 
 
@@ -63,8 +64,10 @@ class FollowTheLeader:
 
 
 def train(examples: Iterable[tuple[np.ndarray, int]], epochs: int = EPOCHS) -> tuple[np.ndarray, np.ndarray, float]:
-    """Feature numbers with a weight, their weights, and the bias; no examples give a score of one half."""
+    """Feature numbers with a weight, their weights, and the bias; without examples every text counts as harmless."""
     examples = list(examples)
+    if not examples:
+        return np.empty(0, np.int32), np.empty(0), UNTAUGHT_BIAS
     model = FollowTheLeader()
     for _ in range(epochs):
         for found, label in examples:

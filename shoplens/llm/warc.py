@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.llm.rows import table
 from shoplens.session import cut_lineage, new_run_dir, ship_package
@@ -47,13 +48,24 @@ def base32_sha1(payload: Column) -> Column:
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
+def _record_time(pages: DataFrame) -> Column:
+    """``captured_at`` as archives write it: in UTC, as in 2024-01-31T09:30:00Z; text is taken as it is."""
+    if "captured_at" not in pages.columns:
+        return F.lit(NO_TIME)
+    time, kind = F.col("captured_at"), pages.schema["captured_at"].dataType
+    if isinstance(kind, T.TimestampType):
+        time = F.to_utc_timestamp(time, F.current_timezone())
+    if not isinstance(kind, T.StringType):
+        time = F.date_format(time, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    return F.coalesce(time, F.lit(NO_TIME))
+
+
 def _records(pages: DataFrame) -> DataFrame:
     """The text of each page's record, without the blank lines that end it."""
     payload = F.coalesce("html", F.lit(""))
     url = F.replace(F.replace(F.coalesce("url", F.lit("")), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
-    time = F.col("captured_at") if "captured_at" in pages.columns else F.lit(NO_TIME)
     rows = pages.select(
-        "page_id", url.alias("url"), F.coalesce(time.cast("string"), F.lit(NO_TIME)).alias("captured_at"),
+        "page_id", url.alias("url"), _record_time(pages).alias("captured_at"),
         payload.alias("payload"), base32_sha1(payload).alias("digest"),
     )
     newest = rows.groupBy("digest").agg(F.max("page_id").alias("newest"), F.count("*").alias("copies")).where("copies > 1")

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import itertools
 import os
 import random
+import re
+import tracemalloc
+from datetime import datetime
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -97,6 +103,15 @@ def test_fingerprint_links_against_all_pairs(spark, paired_points):
     assert got == root
 
 
+def test_fingerprints_against_counting_bit_by_bit():
+    for text in ("", " \t", "One", "a b c", "A b\x0bC d É", made_up_words(simhash.SUMMED + 500, 3)):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text.translate({c: c + 32 for c in range(65, 91)}))
+        shingles = [" ".join(words[i : i + 4]) for i in range(max(len(words) - 3, min(len(words), 1)))]
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        wanted = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint(text) % 2**64 == wanted
+
+
 def test_near_duplicates_of_odd_rows(documents):
     groups = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(documents).collect()}
     assert {(1, 1), (3, 1), (4, 4), (5, 4), (6, 4)} <= groups
@@ -163,6 +178,17 @@ def test_packing_is_lossless(spark, documents):
         assert [t for _, ids in sorted(pieces[row.doc_id])[::copies] for t in ids] == wanted
 
 
+def test_packed_corpus_is_read_back_from_its_files(spark, documents, tmp_path):
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    stored = packing.pack_corpus(spark, str(tmp_path))
+    assert stored.inputFiles()
+    encoder = bpe.built(packing.RankEncoder, rank_file(spark))
+    wanted = sum(len(encoder.encode_plain(r.text or "")) // 4 for r in documents.collect())
+    rows = stored.collect()
+    assert sum(r.n_tokens for r in rows) == wanted
+    assert {len(r.token_ids) for r in rows} == {len(r.positions) for r in rows} == {4 * packing.SEQUENCE_LENGTH}
+
+
 def test_best_fit_takes_the_fullest_sequence():
     sizes = [random.Random(4).randint(0, 50) for _ in range(300)]
     rooms: list[int] = []
@@ -200,6 +226,16 @@ def test_archives_keep_pages_and_order(spark, tmp_path):
     }
 
 
+def test_archives_of_dated_pages(spark, tmp_path):
+    rows = [(1, "http://a.example/", "x", datetime(2024, 1, 31, 9, 30)), (2, "http://a.example/", "é", None)]
+    for kind in ("timestamp_ntz", "timestamp"):
+        pages = spark.createDataFrame(rows, f"page_id long, url string, html string, captured_at {kind}")
+        warc.write_archives(pages, str(tmp_path / kind))
+        found = {r.page_id: r for r in warc.read_archives(spark, str(tmp_path / kind)).collect()}
+        assert re.fullmatch(r"2024-01-31T\d\d:30:00Z", found[1].captured_at) and found[2].captured_at == warc.NO_TIME
+        assert found[2].payload_digest == base64.b32encode(hashlib.sha1("é".encode()).digest()).decode()
+
+
 def test_merging_sorted_runs():
     r = random.Random(6)
     for count in (0, 1, 2, 5, 9):
@@ -232,6 +268,8 @@ def test_toxicity_is_learnt(spark):
     assert rated.where("predicted = toxic").count() >= 0.95 * rated.count()
     empty = spark.createDataFrame([(1, None), (None, "")], "doc_id long, text string")
     assert {r.predicted for r in toxicity.score_toxicity(empty, model).collect()} == {0}
+    untaught = toxicity.fit_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic").limit(0))
+    assert toxicity.score_toxicity(table, untaught).where("predicted = 1").isEmpty()
 
 
 def test_page_text(spark):
@@ -248,6 +286,17 @@ def test_page_text(spark):
     assert [(r.page_id, r.text, r.n_chars) for r in found] == [(1, "A & B\nFirst words of it.\nSecond.", 32), (2, "", 0)]
 
 
+def test_a_very_long_page_does_not_widen_the_others():
+    labeller, r = page_text.trained_labeller(), np.random.default_rng(1)
+    pages = [r.random((size, page_text.WIDTH), dtype=np.float32) for size in [5_000, *[3] * 150]]
+    tracemalloc.start()
+    together = labeller.probabilities(pages)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 * 2**20
+    assert all(np.allclose(a, labeller.probabilities([b])[0], atol=1e-5) for a, b in zip(together, pages, strict=True))
+
+
 @pytest.mark.parametrize("tag", ["div", "p"])
 def test_page_parts_are_told_by_their_words(tag):
     # Invented sentences: two of an article, then a notice, an advert and a comment in the same plain tags.
