@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import numeric as num
 from shoplens.functions import text as txt
-from shoplens.operators import alternatives, categories, cleaning, compare, distributions, features, filters, history, profile, stats, storage, table_function
+from shoplens.operators import alternatives, categories, cleaning, compare, distributions, features, filters, history, price_index as index, profile, stats, storage, table_function, trace
 from shoplens.operators import pages as pages_ops
 from shoplens.operators.storage import ListingTable
 from shoplens.plans import crawl, ingest, reports, reset
@@ -551,6 +551,26 @@ def refresh_clean_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def listing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all versions of the listings as a table and return it."""
+    path = f"{new_run_dir(spark, 'listing_versions')}/versions"
+    history.listing_versions(_clean(spark, data_dir), _records(spark, data_dir), DEFAULT_RUN_TS).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return index.price_index(_records(spark, data_dir), _raw(spark, data_dir), DEFAULT_RUN_TS)
+
+
+def trace_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a batch in copies of the raw and clean tables, then trace its records there."""
+    run_dir, records = new_run_dir(spark, "trace_records"), _records(spark, data_dir)
+    raw, clean = _tables(spark, data_dir, run_dir)
+    ingest.ingest_records(records, raw, DEFAULT_RUN_TS)
+    ingest.clean_and_store(records, clean, f"{run_dir}/quarantine")
+    return trace.trace_records(records, raw.read(), clean.read(), _clean(spark, data_dir))
+
+
 def parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     both = _pages(spark, data_dir).unionByName(read_table(spark, data_dir, "layout_pages"))
     return pages_ops.parse_failures(both)

@@ -1,4 +1,4 @@
-"""How listings develop over time: price history per URL, rescrapes, weekly trends, and updates of a stored table."""
+"""How listings develop over time: price history and versions per URL, rescrapes, weekly trends, and updates of a stored table."""
 
 from __future__ import annotations
 
@@ -12,6 +12,9 @@ from shoplens.operators.cleaning import (
 )
 from shoplens.schema import LISTING_SCHEMA, conform_to
 
+# What makes up a version of a listing.
+STATE = ["source", "category", "title", "price", "rating", "review_count", "img_url"]
+
 
 def stored_price(price: str | Column = "price") -> Column:
     """The price as stored tables hold it: rounded to single precision."""
@@ -84,15 +87,44 @@ def weekly_trends(records: DataFrame, stored: DataFrame, run_ts: datetime) -> Da
     return weeks.withColumn("previous_median_price", before)
 
 
+def typed_records(records: DataFrame, run_ts: datetime) -> DataFrame:
+    """Complete incoming records with a readable price, typed as stored ones; repeated URLs stay."""
+    cleaned = drop_incomplete(records).transform(coerce_numeric).transform(fill_review_count).transform(lowercase_dimensions)
+    cleaned = conform_to(cleaned, LISTING_SCHEMA).where("price IS NOT NULL")
+    return cleaned.withColumn("scraped_at", F.coalesce("scraped_at", wall_time(run_ts)))
+
+
+def _changed(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows whose state differs from the one before, in order of time; the first ones stay."""
+    before = F.lag("state").over(Window.partitionBy(*keys).orderBy("at"))
+    return rows.withColumn("same", before.eqNullSafe(F.col("state"))).where("NOT same").drop("same")
+
+
+def listing_versions(stored: DataFrame, records: DataFrame, run_ts: datetime) -> DataFrame:
+    """Every state a listing has had, with the time from which it held and that of the next one (NULL: still valid).
+
+    At one moment an incoming record counts rather than a stored row, then the
+    largest id.  Unchanged observations go within each day first, so a URL seen
+    very often is spread over tasks.
+    """
+    both = conform_to(stored, LISTING_SCHEMA).withColumn("incoming", F.lit(False)).unionByName(
+        typed_records(records, run_ts).withColumn("incoming", F.lit(True)))
+    state = F.struct(*[stored_price(c).alias(c) if c in ("price", "rating") else F.col(c) for c in STATE])
+    seen = both.where("url IS NOT NULL").groupBy("url", F.coalesce("scraped_at", wall_time(run_ts)).alias("at")).agg(
+        F.max(F.struct("incoming", "id", state.alias("state"))).alias("row"))
+    seen = seen.select("url", "at", F.to_date("at").alias("day"), "row.state")
+    versions = _changed(_changed(seen, "url", "day"), "url")
+    until = F.lead("at").over(Window.partitionBy("url").orderBy("at"))
+    return versions.select("url", F.col("at").alias("valid_from"), until.alias("valid_to"), "state.*")
+
+
 def refresh_listings(stored: DataFrame, records: DataFrame, run_ts: datetime) -> DataFrame:
     """The stored clean listings after a batch: known URLs take newer values, unseen URLs are added.
 
     Of a URL's records the latest counts.  It replaces price, rating, reviews
     and time of stored rows that are older, so a second run changes nothing.
     """
-    cleaned = drop_incomplete(records).transform(coerce_numeric).transform(fill_review_count).transform(lowercase_dimensions)
-    cleaned = conform_to(cleaned, LISTING_SCHEMA).where("price IS NOT NULL")
-    cleaned = cleaned.withColumn("scraped_at", F.coalesce("scraped_at", wall_time(run_ts)))
+    cleaned = typed_records(records, run_ts)
     columns = LISTING_SCHEMA.fieldNames()
     order = F.struct("scraped_at", "id", *[c for c in columns if c not in ("scraped_at", "id", "url")])
     newest = cleaned.groupBy("url").agg(F.max(order).alias("new"))
