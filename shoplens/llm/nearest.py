@@ -118,7 +118,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, block_vectors: i
     place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     some = vectors.select("id", "vector").distinct().withColumn("place", place).where(F.col("place") <= wanted)
     entries = some.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-    entries = folder.stored(entries.withColumn("entry", F.monotonically_increasing_id()))
+    # Files of vectors are far smaller than their rows in memory, so Spark would take large tables for fit to broadcast.
+    entries = folder.stored(entries.withColumn("entry", F.monotonically_increasing_id())).hint("merge")
     asked = folder.stored(queries.select("id", "vector").distinct().join(entries, "vector").select("id", "entry"))
 
     blocks = folder.stored(entries.select("entry", "vector").mapInArrow(partial(_approximate, most=block_vectors), BLOCK))
@@ -126,7 +127,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, block_vectors: i
     # Every block of cells meets every block of queries.  The queries go to all lanes, the cells stay in one.
     lanes = int(spark.conf.get("spark.sql.shuffle.partitions"))
     laned = blocks.withColumn("lane", F.monotonically_increasing_id() % lanes)
-    everywhere = folder.stored(packed).withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1).cast("long"))))
+    everywhere = folder.stored(packed).hint("merge").withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(lanes - 1).cast("long"))))
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

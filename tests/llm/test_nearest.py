@@ -35,3 +35,13 @@ def test_unusable_vectors_are_left_out(spark):
     assert [tuple(row) for row in vectors.collect()] == [(1, [128, -1])]
     assert nearest.nearest(vectors, vectors).count() == 0
     assert nearest.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_vectors_are_not_broadcast(spark):
+    """The driver holds what is broadcast, so neither the vectors nor the copies of the queries may be."""
+    vectors = spark.range(3000).selectExpr("id", "transform(sequence(1, 500), n -> xxhash64(id, n) % 9) as vector")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "4m")
+    try:
+        assert nearest.nearest(vectors, vectors.where("id % 10 = 0")).count() == 1500
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
