@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.batches import prepare_python, small_steps
 from shoplens.llm.bpe import built
-from shoplens.llm.rows import prepare_python, small_steps, table, texts
+from shoplens.llm.rows import table, texts
 from shoplens.llm.tokens import RankEncoder, rank_file
 from shoplens.session import new_run_dir
 

@@ -14,7 +14,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.rows import add_columns, prepare_python, small_steps, table, texts
+from shoplens.batches import prepare_python, small_steps
+from shoplens.llm.rows import add_columns, table, texts
 
 RUN_BYTES = 4
 BUCKETS = 2**16

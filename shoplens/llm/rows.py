@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -11,30 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shoplens.session import new_run_dir, ship_package
-
-
-# Rows that a task works on at once, and bytes that Spark hands to Python at once.
-STEP_ROWS, BATCH_BYTES = 500, 4 * 2**20
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def prepare_python(spark: SparkSession) -> None:
-    """Ship the package to Python tasks, and have the session pass them texts in batches of a few megabytes.
-
-    Spark's own bound is 64 MB, of which each task holds several copies.
-    """
-    ship_package(spark)
-    spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
-
-
-def small_steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows in batches of ``STEP_ROWS``; afterwards unused memory goes back, as the process waits for further tasks."""
-    for whole in batches:
-        for first in range(0, len(whole), STEP_ROWS):
-            yield whole.slice(first, STEP_ROWS)
-        del whole
-    pa.default_memory_pool().release_unused()
+from shoplens.batches import prepare_python, small_steps
+from shoplens.session import new_run_dir
 
 
 def add_columns(

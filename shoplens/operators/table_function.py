@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql.functions import arrow_udtf
 
+from shoplens.batches import prepare_python, small_steps
 from shoplens.functions.numeric import DECIMAL_PATTERN, INTEGER_PATTERN
 from shoplens.functions.text import RELATIVE_LINK_ORIGINS
 from shoplens.operators import extract
 from shoplens.operators.markers import is_challenge
-from shoplens.session import ship_package
 
 NAME = "extract_listings"
 COLUMNS = "page_id bigint, card_pos int, title string, price double, rating double, review_count bigint, url string, img_url string"
@@ -121,14 +121,15 @@ class ExtractListings:
     """Takes any table with the columns page_id, source, url, status and html."""
 
     def eval(self, pages: pa.RecordBatch) -> Iterator[pa.Table]:
-        columns = [pages.column(c).to_pylist() for c in ("page_id", "source", "url", "status", "html")]
-        rows = [row for page in zip(*columns, strict=True) for row in listings_of(*page)]
-        values = zip(*rows, strict=True) if rows else [[]] * len(TYPES)
         names = [column.split()[0] for column in COLUMNS.split(", ")]
-        yield pa.table([pa.array(v, t) for v, t in zip(values, TYPES, strict=True)], names=names)
+        for some in small_steps([pages], extract.STEP_PAGES):
+            columns = [some.column(c).to_pylist() for c in ("page_id", "source", "url", "status", "html")]
+            rows = [row for page in zip(*columns, strict=True) for row in listings_of(*page)]
+            values = zip(*rows, strict=True) if rows else [[]] * len(TYPES)
+            yield pa.table([pa.array(v, t) for v, t in zip(values, TYPES, strict=True)], names=names)
 
 
 def register(spark: SparkSession) -> None:
     """Make ``extract_listings`` known to the session's SQL."""
-    ship_package(spark)
+    prepare_python(spark)
     spark.udtf.register(NAME, ExtractListings)

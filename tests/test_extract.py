@@ -3,6 +3,8 @@
 import random
 from datetime import datetime
 
+import pyarrow as pa
+
 from shoplens.functions.html import Page, SelectorSet
 from shoplens.operators import extract, pages
 
@@ -167,3 +169,12 @@ def test_parse_errors_are_reported_not_raised(spark):
     finally:
         extract._LAYOUTS.pop("brokenshop", None)
         extract._TYPINGS.pop("brokenshop", None)
+
+
+def test_a_task_holds_the_cards_of_few_pages():
+    html = "<ul><li class='s-item'><span class='s-item__title'>Pot</span></li></ul>"
+    pages = pa.RecordBatch.from_pydict({"page_id": list(range(1000)), "source": ["bidlane"] * 1000, "url": ["u"] * 1000, "html": [html] * 1000})
+    parts = list(extract.read_batches([pages], {"bidlane": extract.BIDLANE}, ["page_id"]))
+    assert max(map(len, parts)) <= 50
+    rows = [row for part in parts for row in part.to_pylist()]
+    assert [row["page_id"] for row in rows] == list(range(1000)) and all(len(row["cards"]) == 1 for row in rows)
