@@ -2,6 +2,7 @@
 
 import random
 
+from shoplens.operators import alternatives
 from shoplens.operators.alternatives import cheaper_alternatives
 from shoplens.operators.categories import predict_category
 from shoplens.schema import LISTING_SCHEMA, RECORD_SCHEMA, conform_to
@@ -29,6 +30,28 @@ def test_alternatives_against_all_pairs(spark):
     assert wanted and {row[0]: tuple(row[1:]) for row in got} == wanted and len(got) == len(wanted)
 
 
+def test_alternatives_among_many_similar_titles(spark):
+    """Every title shares common words with a third of all others, so comparing each pair would take millions of rows."""
+    r = random.Random(6)
+    kinds = [["big", "small", "tiny"], ["red", "blue", "grey"], ["steel", "glass", "clay"], ["round", "flat", "oval"], ["new", "used", "old"]]
+    many = "a b c d e f g h i j k l m".split()
+    rows = [(i, r.choice(["north", "south", "west"]), "pots", " ".join([*map(r.choice, kinds), f"n{i // 2}"]), float(r.randint(1, 900)), f"u{i}") for i in range(900)]
+    rows += [(i, r.choice(["north", "south"]), "pots", " ".join(r.sample(many, 12)), float(r.randint(1, 900)), f"u{i}") for i in range(900, 1000)]
+    words = {row[0]: set(row[3].split()) for row in rows}
+    wanted = {}
+    for i, source, _, _, price, _ in rows:
+        found = [(p, j, len(words[i] & words[j]) / len(words[i] | words[j])) for j, s, _, _, p, _ in rows
+                 if s != source and p < price and len(words[i] & words[j]) >= 0.6 * len(words[i] | words[j])]
+        if found:
+            other_price, other, similarity = min(found)
+            wanted[i] = (price, other, other_price, similarity)
+    listings = spark.createDataFrame(rows, LISTING)
+    assert {row[0]: tuple(row[1:]) for row in cheaper_alternatives(listings).collect()} == wanted and len(wanted) > 500
+    groups = listings.selectExpr("id as number", "category", "source", "split(title, ' ') as words")
+    met = alternatives._alike_by_word(groups.selectExpr("*", "struct(number) as offer"), alternatives._with_word_uses(groups), 0.6)
+    assert met.where("number < 900").count() < 900
+
+
 def test_categories_are_learnt_from_other_urls(spark):
     rows = [(i, "north", "pots" if i % 2 else "lamps", f"steel {'pot lid' if i % 2 else 'lamp bulb'} {i}", 1.0, f"u{i}") for i in range(60)]
     odd = [(60, None, None, None, 1.0, None), (61, "north", None, "lamp bulb", 1.0, "u61"), (62, "north", "single", "one of a kind", 1.0, "u62"),
