@@ -25,11 +25,20 @@ BUCKETS = 2**14
 LEADER_ROUNDS = 2
 # Signature parts of 64 bits: few for all lines, more for those that may have a match.
 FIRST_PARTS, PARTS = 2, 4
+# A line is told by 64 bits of one hash and 16 of another; the latter also end its signature.
 LINE = ["h1", "h2"]
+H2_MASK = 2**16 - 1
+
+
+def _split_words(text: Column) -> Column:
+    """The words of a text, with empty ones between neighbouring blanks; much faster than a split by ``\\s+``."""
+    for blank in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.split(text, " ")
 
 
 def _words(lowered: Column) -> Column:
-    return F.array_remove(F.split(lowered, r"\s+"), "")
+    return F.array_remove(_split_words(lowered), "")
 
 
 def distinct_lines(docs: DataFrame, *details: str) -> DataFrame:
@@ -41,7 +50,7 @@ def distinct_lines(docs: DataFrame, *details: str) -> DataFrame:
     split = F.posexplode(F.split(F.lower("text"), "\n")).alias("place", "line")
     rows = docs.select("doc_id", row_key("doc_id", "text").alias("key"), split)
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "place", *details)
-    keyed = rows.where(F.col("line").rlike(r"\S")).select(F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"), place.alias("where"))
+    keyed = rows.where(F.col("line").rlike(r"\S")).select(F.xxhash64("line").alias("h1"), F.hash("line").bitwiseAND(F.lit(H2_MASK)).alias("h2"), place.alias("where"))
     return keyed.groupBy(*LINE).agg(F.min("where").alias("first"))
 
 
@@ -55,7 +64,7 @@ def word_ranks(docs: DataFrame, buckets: int = BUCKETS) -> Column:
     Its size is fixed, a power of two.  Words that share a bucket share a rank,
     which affects the speed of the join only.
     """
-    words = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
+    words = docs.select(F.explode(_split_words(F.lower("text"))).alias("word"))
     counts = words.groupBy(_bucket(F.xxhash64("word"), buckets).alias("bucket")).count()
     ranks = [0] * buckets
     for bucket, rank in counts.select("bucket", F.floor(F.log2("count") * 8)).toLocalIterator():
@@ -96,18 +105,28 @@ def _signature(words: Column, part: int, parts: int) -> Column:
 def prefix_words(lines: DataFrame, ranks: Column, similarity: float, *carried: str, parts: int) -> DataFrame:
     """The rare words by which each line is found, with the line's size ``n``, the word's place in it and a signature.
 
-    ``lines`` has ``h1``, ``h2``, ``first`` with the text, and the columns to be ``carried`` along.
+    ``lines`` has ``h1``, ``h2``, ``first`` with the text, and the columns to be
+    ``carried`` along.  The entries take more space than all else, so ``h2``
+    takes the last bits of the signature, and of a word's number 32 bits are
+    kept: words that share them cost a comparison, no match.
     """
-    numbered = lines.select(*LINE, *carried, _ordered_words(F.col("first.line"), ranks, BUCKETS).alias("words"))
-    bits = [_signature(F.col("words"), part, parts).alias(f"bits{part}") for part in range(parts)]
-    sized = numbered.select("*", F.size("words").alias("n"), *bits)
+    numbered = lines.select(*dict.fromkeys([*LINE, *carried]), _ordered_words(F.col("first.line"), ranks, BUCKETS).alias("words"))
+    bits = [_signature(F.col("words"), part, parts) for part in range(parts)]
+    # Words that fall to the bits of h2 count for the 16 bits above, so that each still flips one bit.
+    moved = F.shiftleft(bits[-1].bitwiseAND(F.lit(H2_MASK)), 16)
+    bits[-1] = bits[-1].bitwiseAND(F.lit(~H2_MASK)).bitwiseXOR(moved).bitwiseOR(F.col("h2"))
+    sized = numbered.select("*", F.size("words").alias("n"), *(b.alias(f"bits{part}") for part, b in enumerate(bits)))
     prefix = (F.col("n") - F.ceil(F.col("n") * similarity - 1e-9) + 1).cast("int")
-    kept = [*LINE, *carried, "n", *(f"bits{part}" for part in range(parts))]
-    return sized.select(*kept, F.posexplode(F.slice("words", F.lit(1), prefix)).alias("at", "word"))
+    kept = ["h1", *carried, "n", *(f"bits{part}" for part in range(parts))]
+    entries = sized.select(*kept, F.posexplode(F.slice("words", F.lit(1), prefix)).alias("at", "word"))
+    return entries.withColumn("word", F.col("word").bitwiseAND(F.lit(2**32 - 1)))
 
 
 def _distance(parts: int) -> Column:
-    return sum((F.bit_count(F.col(f"a.bits{i}").bitwiseXOR(F.col(f"b.bits{i}"))) for i in range(1, parts)), F.bit_count(F.col("a.bits0").bitwiseXOR(F.col("b.bits0"))))
+    """In how many bits the signatures of ``a`` and ``b`` differ."""
+    differing = [F.col(f"a.bits{part}").bitwiseXOR(F.col(f"b.bits{part}")) for part in range(parts)]
+    differing[-1] = differing[-1].bitwiseAND(F.lit(~H2_MASK))
+    return sum(map(F.bit_count, differing[1:]), F.bit_count(differing[0]))
 
 
 def _may_match(similarity: float, parts: int) -> Column:
@@ -117,7 +136,7 @@ def _may_match(similarity: float, parts: int) -> Column:
     needed = _overlap_needed(n_a, n_b, similarity)
     return (
         (F.col("a.word") == F.col("b.word"))
-        & (_distance(1) <= n_a * ((1 - similarity) / similarity) + 1e-9)
+        & (F.bit_count(F.col("a.bits0").bitwiseXOR(F.col("b.bits0"))) <= n_a * ((1 - similarity) / similarity) + 1e-9)
         & (_distance(parts) <= n_a + n_b - 2 * needed)
         & (F.least(n_a, n_b) >= needed)
         & (F.least(left_a, left_b) >= needed - F.least("a.at", "b.at"))
@@ -128,8 +147,12 @@ def lines_with_partners(docs: DataFrame, ranks: Column, similarity: float) -> Da
     """The different lines that may be similar to another one, by everything but the words themselves."""
     distinct = distinct_lines(docs, "line")
     entries = prefix_words(distinct, ranks, similarity, parts=FIRST_PARTS)
-    other = (F.col("a.h1") != F.col("b.h1")) | (F.col("a.h2") != F.col("b.h2"))
-    found = entries.alias("a").join(entries.alias("b"), _may_match(similarity, FIRST_PARTS) & other, "left_semi").select(*LINE).distinct()
+    last = f"bits{FIRST_PARTS - 1}"
+    other = (F.col("a.h1") != F.col("b.h1")) | (F.col(f"a.{last}") != F.col(f"b.{last}"))
+    h2 = F.col(last).bitwiseAND(F.lit(H2_MASK)).cast("int")
+    # Never NULL: a check for NULL on one side only would keep the two sides from sharing a shuffle.
+    h2 = F.coalesce(h2, F.lit(0)).alias("h2")
+    found = entries.alias("a").join(entries.alias("b"), _may_match(similarity, FIRST_PARTS) & other, "left_semi").select("h1", h2).distinct()
     # Not a semi-join: that would move below the grouping of equal lines and meet every copy.
     return distinct.join(found, LINE)
 
@@ -154,7 +177,7 @@ def later_matches(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 
     lines = stored(lines_with_partners(docs, ranks, similarity), "lines")
     place = F.col("first").dropFields("line").alias("place")
-    entries = stored(prefix_words(lines.select("*", place), ranks, similarity, "place", parts=PARTS), "words")
+    entries = stored(prefix_words(lines.select("*", place), ranks, similarity, "h2", "place", parts=PARTS), "words")
     earlier = F.col("b.place") < F.col("a.place")
     partner = [F.col("b.h1").alias("b1"), F.col("b.h2").alias("b2")]
     open_entries, matched = entries, None

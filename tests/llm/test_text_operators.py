@@ -87,6 +87,19 @@ def test_lines_against_all_pairs(documents):
     assert cleaned.where("doc_id = 4 and text is null").count() == 1
 
 
+def test_entries_of_lines_stay_small(spark):
+    """A line is entered under several words, so each entry holds few bytes; ``h2`` ends the signature."""
+    texts = spark.createDataFrame([(1, "one\ttwo\vthree  four\ffive\rsix"), (2, "six five four three two one")], "doc_id long, text string")
+    distinct = lines.distinct_lines(texts, "line")
+    entries = lines.prefix_words(distinct, lines.word_ranks(texts), 0.8, parts=2)
+    assert entries.columns == ["h1", "n", "bits0", "bits1", "at", "word"]
+    h2 = {row.h1: row.h2 for row in distinct.collect()}
+    rows = entries.collect()
+    assert len(rows) == 4 and len({row.word for row in rows}) == 2
+    for row in rows:
+        assert row.n == 6 and 0 <= row.word < 2**32 and row.bits1 & lines.H2_MASK == h2[row.h1]
+
+
 @pytest.mark.parametrize("paired_points", [4096, 0])
 def test_fingerprint_links_against_all_pairs(spark, paired_points):
     r = random.Random(5)
